@@ -8,10 +8,33 @@ from pyspark.sql import functions as F
 from hoverline.functions import epoch_seconds, utc_date
 from hoverline.operators.aggregates import window_averages
 from hoverline.operators.messages import decode_messages, serial_text, undecodable_messages
+from hoverline.operators.sessions import split_sessions
 from hoverline.session import use_utc
 from hoverline.sources.tables import load
 
 
+# Decoding in DuckDB. DuckDB's JSON reader rejects a bare NaN, so NaN tokens
+# are replaced before validation and restored per field.
+_DECODED = r"""t AS (SELECT "partition", "offset", decode(key) AS serial, timestamp AS appended_at,
+        decode(value) AS v FROM telemetry_messages),
+t2 AS (SELECT *, regexp_replace(v, ':(\s*)NaN', ':\1 0', 'g') AS v2 FROM t),
+t3 AS (SELECT *, CASE WHEN json_valid(v2) THEN json_type(v2) = 'OBJECT'
+        AND regexp_matches(v, '\}\s*$') ELSE false END AS is_obj FROM t2),
+t4 AS (SELECT *, CASE WHEN is_obj THEN v2 END AS j FROM t3),
+d AS (SELECT "partition", "offset", serial, appended_at, v, is_obj,
+""" + ",\n".join(
+    f"""CASE WHEN NOT is_obj THEN NULL
+      WHEN regexp_matches(v, '"{f}"\\s*:\\s*NaN') THEN 'NaN'::DOUBLE
+      WHEN json_type(j, '$.{f}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+        THEN json_extract(j, '$.{f}')::DOUBLE END AS {f}"""
+    for f in ("timestamp", "height", "pitch", "roll", "yaw", "battery")) + """
+  FROM t4),
+m AS (SELECT *, make_timestamp(CAST(trunc("timestamp") AS BIGINT) * 1000000) AS event_time
+      FROM d WHERE "timestamp" IS NOT NULL)"""
+
+_UTC_DAY = "(DATE '1970-01-01' + CAST(floor(epoch_us({c}) / 86400000000) AS INTEGER))"
+
+
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return load(spark, data_dir, "telemetry_messages")
@@ -22,11 +45,22 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(_topic(spark, data_dir))
 
 
+DECODE_MESSAGES_SQL = f"""WITH {_DECODED}
+SELECT "partition", "offset", serial, "timestamp", height, pitch, roll, yaw, battery, event_time
+FROM m"""
+
+
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records the window jobs drop, with the reason."""
     return undecodable_messages(_topic(spark, data_dir))
 
 
+UNDECODABLE_MESSAGES_SQL = f"""WITH {_DECODED}
+SELECT "partition", "offset", serial,
+  CASE WHEN is_obj THEN 'no_timestamp' ELSE 'not_json' END AS reason, v AS payload
+FROM d WHERE "timestamp" IS NULL"""
+
+
 def topic_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-second event-time window averages over the whole topic, sorted by start."""
     return windowed(decode_messages(_topic(spark, data_dir))).orderBy("start_time")
@@ -37,6 +71,21 @@ def windowed(messages: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return window_averages(messages.where(F.col("event_time").isNotNull()), by=by)
 
 
+_WINDOWED = _DECODED + """,
+w AS (SELECT *, make_timestamp(CAST(floor(epoch_us(event_time) / 10000000) AS BIGINT)
+        * 10000000) AS start_time FROM m)"""
+
+_AVERAGES = """start_time, start_time + INTERVAL 10 SECOND AS end_time, avg(height) AS avg_height,
+  avg(battery) AS avg_battery, avg(pitch) AS avg_pitch, avg(roll) AS avg_roll,
+  avg(yaw) AS avg_yaw"""
+
+WINDOW_AGGREGATION_JOB_SQL = f"""WITH {_WINDOWED}
+SELECT {_AVERAGES} FROM w GROUP BY start_time ORDER BY start_time"""
+
+FIRST_WINDOWS_SQL = f"""WITH {_WINDOWED}
+SELECT {_AVERAGES} FROM w GROUP BY start_time ORDER BY start_time LIMIT 20"""
+
+
 def first_windows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` earliest windows of the topic's averages."""
     return topic_window_averages(spark, data_dir).limit(n)
@@ -47,6 +96,10 @@ def window_averages_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return windowed(decode_messages(_topic(spark, data_dir)), by=("serial",))
 
 
+WINDOW_AVERAGES_BY_KEY_SQL = f"""WITH {_WINDOWED}
+SELECT serial, {_AVERAGES} FROM w GROUP BY serial, start_time"""
+
+
 def count_messages_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per drone key and UTC day of append, every record counted."""
     records = _topic(spark, data_dir)
@@ -55,6 +108,10 @@ def count_messages_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
+COUNT_MESSAGES_BY_KEY_SQL = f"""SELECT decode(key) AS serial, {_UTC_DAY.format(c='timestamp')} AS day,
+  count(*) AS messages FROM telemetry_messages GROUP BY 1, 2"""
+
+
 def approx_distinct_keys_by_day(spark: SparkSession, data_dir: str,
                                 rsd: float = 0.01) -> DataFrame:
     """Approximate distinct drone keys per UTC day of append (HyperLogLog++)."""
@@ -64,6 +121,10 @@ def approx_distinct_keys_by_day(spark: SparkSession, data_dir: str,
             .agg(F.approx_count_distinct("key", rsd).cast("bigint").alias("drones")))
 
 
+APPROX_DISTINCT_KEYS_BY_DAY_SQL = f"""SELECT {_UTC_DAY.format(c='timestamp')} AS day,
+  count(DISTINCT key) AS drones FROM telemetry_messages WHERE key IS NOT NULL GROUP BY 1"""
+
+
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of records with identical key and payload at several offsets."""
     records = _topic(spark, data_dir)
@@ -77,6 +138,11 @@ def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
                     "copies", "first_offset", "last_offset"))
 
 
+RESENT_MESSAGES_SQL = """SELECT decode(key) AS serial, decode(value) AS payload, count(*) AS copies,
+  min("offset") AS first_offset, max("offset") AS last_offset
+FROM telemetry_messages GROUP BY key, value HAVING count(*) >= 2"""
+
+
 def delivery_lag_by_key(spark: SparkSession, data_dir: str, late_s: float = 30.0) -> DataFrame:
     """Gap between event time and append time per drone key and event day."""
     appended = epoch_seconds(F.col("timestamp")).alias("_appended_s")
@@ -89,3 +155,28 @@ def delivery_lag_by_key(spark: SparkSession, data_dir: str, late_s: float = 30.0
                  F.avg("lag_s").alias("avg_lag_s"),
                  F.max("lag_s").alias("max_lag_s"),
                  F.count(F.when(F.col("lag_s") > late_s, 1)).alias("late_messages")))
+
+
+DELIVERY_LAG_BY_KEY_SQL = f"""WITH {_DECODED},
+l AS (SELECT serial, {_UTC_DAY.format(c='event_time')} AS day,
+        epoch_us(appended_at) / 1e6 - "timestamp" AS lag_s FROM m)
+SELECT serial, day, count(*) AS messages, avg(lag_s) AS avg_lag_s, max(lag_s) AS max_lag_s,
+  count(*) FILTER (WHERE lag_s > 30.0) AS late_messages
+FROM l GROUP BY serial, day"""
+
+
+def message_sessions(spark: SparkSession, data_dir: str, gap_s: float = 30.0) -> DataFrame:
+    """Flight sessions recovered per drone key by splitting at event-time gaps."""
+    records = _topic(spark, data_dir).dropDuplicates(["key", "value"])
+    return split_sessions(decode_messages(records), "serial", "timestamp", gap_s)
+
+
+MESSAGE_SESSIONS_SQL = f"""WITH {_DECODED},
+u AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY serial, v) = 1),
+g AS (SELECT serial, "timestamp", CASE WHEN lag("timestamp") OVER o IS NULL
+        OR "timestamp" - lag("timestamp") OVER o > 30.0 THEN 1 ELSE 0 END AS opens
+      FROM u WINDOW o AS (PARTITION BY serial ORDER BY "timestamp")),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY serial ORDER BY "timestamp"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT serial, min("timestamp") AS session_start, max("timestamp") AS session_end,
+  count(*) AS messages FROM s GROUP BY serial, sid"""
