@@ -10,6 +10,7 @@ from hoverline.operators.aggregates import window_averages
 from hoverline.operators.messages import decode_messages, serial_text, undecodable_messages
 from hoverline.operators.sessions import split_sessions
 from hoverline.session import use_utc
+from hoverline.sources.sinks import has_rows, write_single_csv
 from hoverline.sources.tables import load
 
 
@@ -180,3 +181,22 @@ s AS (SELECT *, sum(opens) OVER (PARTITION BY serial ORDER BY "timestamp"
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT serial, min("timestamp") AS session_start, max("timestamp") AS session_end,
   count(*) AS messages FROM s GROUP BY serial, sid"""
+
+
+def window_aggregation_job(records: DataFrame, output: str, quarantine: str | None = None,
+                           preview: int = 20) -> bool:
+    """Read the whole topic once and write its window averages as one sorted CSV.
+
+    Stops without touching ``output`` when the topic is empty. Records the
+    decoder drops are written to ``quarantine`` beside the results. The first
+    ``preview`` rows are shown from the written output, so the topic is not
+    read again. Returns False when there was nothing to do.
+    """
+    if not has_rows(records):
+        return False
+    if quarantine is not None:
+        undecodable_messages(records).write.mode("overwrite").parquet(quarantine)
+    write_single_csv(windowed(decode_messages(records)), output)
+    spark = records.sparkSession
+    spark.read.option("header", True).csv(output).show(preview, truncate=False)
+    return True
