@@ -27,20 +27,27 @@ def _quoted(text: Column, field: str) -> Column:
     return text.rlike(f'"{field}"\\s*:\\s*"')
 
 
-def decoded_fields(text: Column) -> list[Column]:
-    """The six message fields of a JSON text, each a double or null.
+def with_decoded_fields(df: DataFrame, text: str = "_text") -> DataFrame:
+    """Add the six message fields decoded from the JSON in column ``text``.
 
     Exponent forms and a bare ``NaN`` are numbers. A quoted value (even a
     quoted ``NaN``) or any other JSON type is null. Unknown fields are ignored.
+    A text that is not one complete JSON object gives six nulls.
+
+    The text is parsed once. The parsed struct comes out of a one-element
+    ``explode``, which filters on the fields cannot be pushed beneath, so the
+    optimizer never re-parses the text inside a pushed-down filter.
     """
-    parsed = F.from_json(text, MESSAGE_SCHEMA)
-    complete = text.rlike(_ENDS_AS_OBJECT)
-    fields = []
+    t = F.col(text)
+    parsed = (df
+              .withColumn("_parsed", F.explode(F.array(F.from_json(t, MESSAGE_SCHEMA))))
+              .withColumn("_complete", t.rlike(_ENDS_AS_OBJECT)))
+    fields = {}
     for name in MESSAGE_FIELDS:
-        raw = parsed.getField(name)
-        value = F.when(F.isnan(raw) & _quoted(text, name), F.lit(None)).otherwise(raw)
-        fields.append(F.when(complete, value).cast("double").alias(name))
-    return fields
+        raw = F.col("_parsed").getField(name)
+        value = F.when(F.isnan(raw) & _quoted(t, name), F.lit(None)).otherwise(raw)
+        fields[name] = F.when(F.col("_complete"), value).cast("double")
+    return parsed.withColumns(fields).drop("_parsed", "_complete")
 
 
 def is_json_object(text: Column) -> Column:
@@ -68,11 +75,13 @@ def decode_records(records: DataFrame, keep: tuple = ()) -> DataFrame:
     :func:`decode_messages` for the filtered form. ``keep`` names more record
     columns (or expressions) to carry along.
     """
-    text = payload_text("value")
-    return (records
-            .select("partition", "offset", serial_text("key").alias("serial"),
-                    *decoded_fields(text), *keep)
-            .withColumn("event_time", event_time("timestamp")))
+    texts = records.select("partition", "offset", serial_text("key").alias("serial"),
+                           payload_text("value").alias("_text"), *keep)
+    decoded = with_decoded_fields(texts).drop("_text")
+    ordered = ["partition", "offset", "serial", *MESSAGE_FIELDS,
+               *[c for c in decoded.columns if c not in
+                 ("partition", "offset", "serial", *MESSAGE_FIELDS)]]
+    return decoded.select(*ordered).withColumn("event_time", event_time("timestamp"))
 
 
 def decode_messages(records: DataFrame, keep: tuple = ()) -> DataFrame:
@@ -82,14 +91,13 @@ def decode_messages(records: DataFrame, keep: tuple = ()) -> DataFrame:
 
 def undecodable_messages(records: DataFrame) -> DataFrame:
     """Records the decoder drops, with the reason: ``not_json`` or ``no_timestamp``."""
-    text = payload_text("value")
-    decoded = records.select(
-        "partition", "offset", serial_text("key").alias("serial"),
-        text.alias("payload"), decoded_fields(text)[0].alias("_ts"))
+    texts = records.select("partition", "offset", serial_text("key").alias("serial"),
+                           payload_text("value").alias("payload"))
+    decoded = with_decoded_fields(texts, "payload")
     reason = F.when(is_json_object(F.col("payload")), F.lit("no_timestamp")) \
         .otherwise(F.lit("not_json"))
     return (decoded
-            .where(F.col("_ts").isNull())
+            .where(F.col("timestamp").isNull())
             .select("partition", "offset", "serial", reason.alias("reason"), "payload"))
 
 
