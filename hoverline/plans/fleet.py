@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hoverline.functions import is_number, utc_date, valid_height
 from hoverline.operators.aggregates import window_averages
+from hoverline.operators.imputation import impute_states
 from hoverline.operators.landings import detect_landings, landing_marks, trim_after_landing
 from hoverline.operators.polls import (
     cap_capture,
@@ -549,3 +550,10 @@ def approx_height_quantiles_by_drone(spark: SparkSession, data_dir: str,
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx("height_cm", [0.5, 0.95], accuracy).alias("_q"))
             .select("drone_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
+
+
+def state_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct poll's flight state, filled in where missing or ``0``."""
+    return impute_states(flight_polls(spark, data_dir)).select(
+        "flight_id", "seq", "mono_s", "state", "imputed_state", "imputed",
+        "prev_state", "next_state", "phase", "height_band", "speed_band")

@@ -24,7 +24,8 @@ def build_session(app_name: str = "hoverline", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    settings = {**JOB_CONF, "spark.ui.enabled": "false", **(conf or {})}
+    settings = {**JOB_CONF, "spark.ui.enabled": "false",
+                "spark.ui.showConsoleProgress": "false", **(conf or {})}
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
