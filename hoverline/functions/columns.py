@@ -80,12 +80,15 @@ def csv_fields(line: Column | str) -> Column:
     """Split one CSV line into its fields; double quotes enclose commas.
 
     Enclosing quotes are removed and doubled quotes inside them are unescaped.
+    Lines without any quote (almost all of them) take a plain split.
     """
-    parts = F.split(_col(line), CSV_SEPARATOR, -1)
+    line = _col(line)
+    parts = F.split(line, CSV_SEPARATOR, -1)
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
         inner = x.substr(F.lit(2), F.length(x) - F.lit(2))
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
 
-    return F.transform(parts, unquote)
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)) \
+        .otherwise(F.transform(parts, unquote))
