@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoverline.functions import is_number
-from hoverline.operators.polls import flight_all, flight_order
+from hoverline.operators.ordered import with_chunk_summary, with_neighbour_values
 from hoverline.schemas import HEIGHT_ERROR_CODES
 
 # Reported values that carry no state.
@@ -47,14 +47,16 @@ def reported_state(state: Column) -> Column:
 def with_state_features(polls: DataFrame, label: str = "label") -> DataFrame:
     """Add the features of every poll; ``label`` holds the known state or null.
 
-    Needs ``flight_id``, ``mono_s``, ``height_cm`` and ``speed_cms``; windows
-    are per flight.
+    Needs ``flight_id``, ``mono_s``, ``height_cm``, ``speed_cms`` and the
+    chunk partitioning of the flight's polls.
     """
-    ordered = flight_order()
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    after = ordered.rowsBetween(1, Window.unboundedFollowing)
-    start = F.min("mono_s").over(flight_all())
-    span = F.max("mono_s").over(flight_all()) - start
+    flight = Window.partitionBy("flight_id")
+    spanned = with_chunk_summary(
+        with_neighbour_values(polls, label), "flight_id",
+        [F.min("mono_s").alias("_cmin"), F.max("mono_s").alias("_cmax")],
+        {"_start": F.min("_cmin").over(flight), "_end": F.max("_cmax").over(flight)})
+    start = F.col("_start")
+    span = F.col("_end") - start
     phase = F.when(span > 0, F.least(F.floor((F.col("mono_s") - start) / span * 10),
                                      F.lit(9))).otherwise(F.lit(0))
     h = F.col("height_cm")
@@ -70,12 +72,13 @@ def with_state_features(polls: DataFrame, label: str = "label") -> DataFrame:
                   .when(s <= 100, F.lit("slow"))
                   .when(s <= 1000, F.lit("moving"))
                   .otherwise(F.lit("fast")))
-    return (polls
-            .withColumn("prev_state", F.last(label, ignorenulls=True).over(before))
-            .withColumn("next_state", F.first(label, ignorenulls=True).over(after))
+    return (spanned
+            .withColumnRenamed("_before", "prev_state")
+            .withColumnRenamed("_after", "next_state")
             .withColumn("phase", phase.cast("int"))
             .withColumn("height_band", height_band)
-            .withColumn("speed_band", speed_band))
+            .withColumn("speed_band", speed_band)
+            .drop("_start", "_end"))
 
 
 def learn_state_model(featured: DataFrame, label: str = "label",

@@ -2,11 +2,10 @@
 
 Polls are repeated now and then (exact copies share ``flight_id`` and
 ``mono_s``), so every operator starts from :func:`distinct_polls`. Operators
-that order a flight's polls hash-partition by ``flight_id`` once; the
-deduplication, the per-flight windows and joins with per-run settings then
-reuse that partitioning instead of shuffling again. A flight is one logger
-run, so its polls are bounded by run length times sample rate, and one
-flight's window fits in one task.
+that order a flight's polls hash-partition by (``flight_id``, time chunk)
+once (see :mod:`hoverline.operators.ordered`): deduplication, the in-chunk
+windows and the per-chunk corrections reuse that partitioning, and no flight,
+however long, has to fit in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoverline.functions import is_number, planar_speed, resolved_flow
+from hoverline.operators.ordered import CHUNK, in_chunk, partition_chunks, with_positions
 
 POLL_KEY = ["flight_id", "mono_s"]
 
@@ -24,17 +24,14 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(POLL_KEY)
 
 
-def distinct_polls_by_flight(polls: DataFrame) -> DataFrame:
-    """Distinct polls, hash-partitioned by flight for per-flight ordered work."""
-    return polls.repartition("flight_id").dropDuplicates(POLL_KEY)
+def distinct_polls_by_flight(polls: DataFrame, chunk: Column | None = None) -> DataFrame:
+    """Distinct polls partitioned by (flight, chunk) for per-flight ordered work.
 
-
-def flight_order() -> Window:
-    return Window.partitionBy("flight_id").orderBy("mono_s")
-
-
-def flight_all() -> Window:
-    return Window.partitionBy("flight_id")
+    ``chunk`` must not decrease as ``mono_s`` grows; by default it is a time
+    bucket of ``mono_s``.
+    """
+    return partition_chunks(polls, "flight_id", chunk).dropDuplicates(
+        ["flight_id", CHUNK, "mono_s"])
 
 
 def fill_readings(polls: DataFrame) -> DataFrame:
@@ -71,14 +68,14 @@ def flag_at_rest(polls: DataFrame, max_height: float = 5.0, max_speed: float = 5
 
 def with_elapsed(polls: DataFrame) -> DataFrame:
     """Add ``seq`` (0-based by ``mono_s``) and seconds since the flight's first poll."""
-    return (polls
-            .withColumn("seq", F.row_number().over(flight_order()) - 1)
-            .withColumn("elapsed_s", F.col("mono_s") - F.min("mono_s").over(flight_all())))
+    return (with_positions(polls)
+            .withColumn("elapsed_s", F.col("mono_s") - F.col("_first"))
+            .drop("_prev", "_first"))
 
 
 def with_seq(polls: DataFrame) -> DataFrame:
     """Add ``seq``, the 0-based position of each poll in its flight by ``mono_s``."""
-    return polls.withColumn("seq", (F.row_number().over(flight_order()) - 1).cast("bigint"))
+    return with_positions(polls).drop("_prev", "_first")
 
 
 def cap_duration(polls: DataFrame, run_for_s: Column | str = "run_for_s") -> DataFrame:
@@ -99,18 +96,33 @@ def cap_capture(polls: DataFrame, capture_s: Column | str = "capture_s",
     return polls.where((F.col("mono_s") < cs) | (F.col("seq") < mm))
 
 
+def tick_of(hz: Column | float) -> Column:
+    """Sample tick of a poll at rate ``hz``: ``floor(mono_s * hz + 0.5)``."""
+    rate = hz if isinstance(hz, Column) else F.lit(float(hz))
+    return F.floor(F.col("mono_s") * rate + F.lit(0.5))
+
+
+def tick_chunk(hz: Column | float, ticks: int | None = None) -> Column:
+    """A chunk of whole ticks (default :data:`~hoverline.operators.ordered.CHUNK_TICKS`),
+    so that no tick is split between chunks."""
+    from hoverline.operators import ordered
+
+    return F.floor(tick_of(hz) / F.lit(int(ticks or ordered.CHUNK_TICKS)))
+
+
 def downsample(polls: DataFrame, hz: Column | float = 1.0) -> DataFrame:
     """Fixed-rate sampling: at most one poll per tick of ``1/hz`` seconds.
 
     ``tick = floor(mono_s * hz + 0.5)``; per flight and tick the poll nearest
     ``tick / hz`` is kept, ties going to the smaller ``mono_s``. Ticks without
-    a poll give no row. Adds ``tick``.
+    a poll give no row. Adds ``tick``. Polls must be partitioned by chunks of
+    whole ticks (:func:`tick_chunk`) so a tick never spans two chunks.
     """
     rate = hz if isinstance(hz, Column) else F.lit(float(hz))
     ticked = (polls
-              .withColumn("tick", F.floor(F.col("mono_s") * rate + F.lit(0.5)))
+              .withColumn("tick", tick_of(rate))
               .withColumn("_dist", F.abs(F.col("mono_s") - F.col("tick") / rate)))
-    nearest = Window.partitionBy("flight_id", "tick").orderBy("_dist", "mono_s")
+    nearest = Window.partitionBy("flight_id", CHUNK, "tick").orderBy("_dist", "mono_s")
     return (ticked
             .withColumn("_rank", F.row_number().over(nearest))
             .where(F.col("_rank") == 1)
@@ -121,11 +133,15 @@ def poll_gaps(polls: DataFrame, sample_rate_hz: Column | str = "sample_rate_hz",
               periods: float = 2.0) -> DataFrame:
     """Consecutive polls further apart than ``periods`` sample periods.
 
-    Needs ``seq``; one row per stall with the later poll's ``seq`` and ``gap_s``.
+    One row per stall with the later poll's ``seq`` and ``gap_s``.
     """
     rate = F.col(sample_rate_hz) if isinstance(sample_rate_hz, str) else sample_rate_hz
-    gap = F.col("mono_s") - F.lag("mono_s").over(flight_order())
-    return (polls
-            .withColumn("gap_s", gap)
+    return (with_positions(polls.drop("seq"))
+            .withColumn("gap_s", F.col("mono_s") - F.col("_prev"))
             .where(F.col("gap_s") > F.lit(periods) / rate)
             .select("flight_id", "seq", "gap_s"))
+
+
+def flight_order() -> Window:
+    """In-chunk order of a flight's polls."""
+    return in_chunk("flight_id", "mono_s")

@@ -16,10 +16,19 @@ from pyspark.sql import functions as F
 
 from hoverline.functions import epoch_seconds, nan_to_null
 from hoverline.operators.landings import landing_marks
-from hoverline.operators.polls import cap_capture, cap_duration, downsample, with_seq
+from hoverline.operators.polls import (
+    cap_capture,
+    cap_duration,
+    distinct_polls_by_flight,
+    downsample,
+    fill_readings,
+    tick_chunk,
+    with_seq,
+)
 from hoverline.plans.fleet import _DISTINCT, _FILLED, flight_polls_with_runs
 from hoverline.schemas import LOG_COLUMNS, MESSAGE_SOURCES
 from hoverline.sources.sinks import archive_flight_logs, write_flight_logs, write_json_lines
+from hoverline.session import use_utc
 from hoverline.sources.tables import load
 from hoverline.sources.topic import encode_records, publish
 
@@ -31,12 +40,23 @@ def iso_seconds(ts: str = "polled_at"):
     return F.date_format(F.col(ts), "yyyy-MM-dd'T'HH:mm:ssxxx")
 
 
+def run_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct polls with their run settings, partitioned by chunks of whole
+    sample ticks of the run's rate, with resolved flow and speed."""
+    use_utc(spark)
+    runs = load(spark, data_dir, "flight_runs").drop("drone_id")
+    polls = load(spark, data_dir, "sensor_polls").join(runs, "flight_id")
+    chunked = distinct_polls_by_flight(polls, tick_chunk(F.col("sample_rate_hz")))
+    return fill_readings(chunked)
+
+
 def logged_rows(polls_with_runs: DataFrame) -> DataFrame:
     """Apply a run's logging rules to its polls; keeps the run columns.
 
     Fixed-rate sampling at the run's rate, then the run-length cut, then (for
     auto-stop runs) the cut after the landing found with the run's limits.
     ``seq`` is renumbered over the sampled polls; the later cuts keep a prefix.
+    Polls must be partitioned as :func:`run_polls` leaves them.
     """
     sampled = downsample(polls_with_runs.drop("seq"), F.col("sample_rate_hz")).drop("tick")
     capped = with_seq(cap_duration(sampled))
@@ -63,7 +83,7 @@ def as_log_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def log_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's polls turned into its conformed 22-column flight log."""
-    return as_log_rows(logged_rows(flight_polls_with_runs(spark, data_dir)))
+    return as_log_rows(logged_rows(run_polls(spark, data_dir)))
 
 
 LOG_FLIGHT_INGEST_SQL = _FILLED + """,
@@ -104,7 +124,7 @@ def flight_ingest_job(spark: SparkSession, data_dir: str, logs_path: str, counts
     the per-flight row counts read them a single time. The counts are written
     to ``counts_path`` and returned from there.
     """
-    rows = logged_rows(flight_polls_with_runs(spark, data_dir))
+    rows = logged_rows(run_polls(spark, data_dir))
     logged = as_log_rows(rows, keep=("upload_prefix",)).persist()
     try:
         write_flight_logs(logged, logs_path)
@@ -119,7 +139,7 @@ def flight_ingest_job(spark: SparkSession, data_dir: str, logs_path: str, counts
 
 def status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``print_every_n``-th flight-log row of each run as one JSON line."""
-    rows = logged_rows(flight_polls_with_runs(spark, data_dir))
+    rows = logged_rows(run_polls(spark, data_dir))
     picked = rows.where((F.col("seq") + 1) % F.col("print_every_n") == 0)
     logged = as_log_rows(picked)
     line = F.to_json(F.struct(*[F.col(c) for c in LOG_COLUMNS]), {"ignoreNullFields": "false"})

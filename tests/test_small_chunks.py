@@ -1,0 +1,49 @@
+"""Ordered per-flight rules give the same answers when flights span many chunks.
+
+With chunks of a few seconds every flight is cut into dozens of pieces, so
+positions, previous polls, open at-rest runs, neighbouring states and run
+settings all have to be carried across chunk boundaries.
+"""
+
+import os
+
+import pytest
+
+from hoverline.operators import ordered
+from hoverline.plans import fleet, ingest
+from tests.oracle import assert_matches
+
+CASES = [
+    (fleet.elapsed_polls, fleet.WITH_ELAPSED_SQL),
+    (fleet.landings, fleet.DETECT_LANDINGS_SQL),
+    (fleet.trimmed_polls, fleet.TRIM_AFTER_LANDING_SQL),
+    (fleet.capture_capped, fleet.CAP_CAPTURE_SQL),
+    (fleet.downsampled_1hz, fleet.DOWNSAMPLE_1HZ_SQL),
+    (fleet.sampling_gaps, fleet.POLL_GAPS_SQL),
+    (fleet.flight_summary, fleet.FLIGHT_SUMMARY_SQL),
+    (fleet.auto_stop_landings, fleet.AUTO_STOP_LANDINGS_SQL),
+    (ingest.log_flight_ingest, ingest.LOG_FLIGHT_INGEST_SQL),
+]
+
+
+@pytest.fixture()
+def tiny_chunks(monkeypatch):
+    monkeypatch.setattr(ordered, "CHUNK_SECONDS", 3.0)
+    monkeypatch.setattr(ordered, "CHUNK_TICKS", 4)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql_with_tiny_chunks(spark, tiny_chunks, query, sql, scale):
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), scale)
+    assert_matches(query(spark, data_dir), sql, data_dir)
+
+
+def test_state_features_do_not_depend_on_chunking(spark, sf_medium, monkeypatch):
+    cols = ["flight_id", "seq", "prev_state", "next_state", "phase"]
+    wide = fleet.state_imputation(spark, sf_medium).select(*cols)
+    monkeypatch.setattr(ordered, "CHUNK_SECONDS", 2.0)
+    narrow = fleet.state_imputation(spark, sf_medium).select(*cols)
+    assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
