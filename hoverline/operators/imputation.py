@@ -19,11 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoverline.functions import is_number
-from hoverline.operators.ordered import with_chunk_summary, with_neighbour_values
+from hoverline.operators.ordered import with_key_extent, with_neighbour_values
 from hoverline.schemas import HEIGHT_ERROR_CODES
 
 # Reported values that carry no state.
@@ -50,11 +50,7 @@ def with_state_features(polls: DataFrame, label: str = "label") -> DataFrame:
     Needs ``flight_id``, ``mono_s``, ``height_cm``, ``speed_cms`` and the
     chunk partitioning of the flight's polls.
     """
-    flight = Window.partitionBy("flight_id")
-    spanned = with_chunk_summary(
-        with_neighbour_values(polls, label), "flight_id",
-        [F.min("mono_s").alias("_cmin"), F.max("mono_s").alias("_cmax")],
-        {"_start": F.min("_cmin").over(flight), "_end": F.max("_cmax").over(flight)})
+    spanned = with_key_extent(with_neighbour_values(polls, label), "flight_id", "mono_s")
     start = F.col("_start")
     span = F.col("_end") - start
     phase = F.when(span > 0, F.least(F.floor((F.col("mono_s") - start) / span * 10),

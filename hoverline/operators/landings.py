@@ -5,10 +5,11 @@ poll ends it. The landing is the earliest poll that is not the first of its run
 and comes at least ``hold_s`` after the run's first poll, comparing times in
 whole milliseconds so floating-point error cannot move the boundary.
 
-Polls are scanned per (flight, chunk) (see :mod:`hoverline.operators.ordered`).
-A run may begin in an earlier chunk; each chunk's summary records whether its
-last poll is at rest and where its trailing run started, and an ordered scan
-over those summaries hands every chunk the run still open when it begins.
+Polls are scanned per flight with windows that share one sort. For flights
+split into chunks (see :mod:`hoverline.operators.ordered`) a run may begin in
+an earlier chunk: each chunk's summary records whether its last poll is at
+rest and where its trailing run started, and an ordered scan over those
+summaries hands every chunk the run still open when it begins.
 """
 
 from __future__ import annotations
@@ -16,7 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoverline.operators.ordered import CHUNK, chunk_order, in_chunk, upto, with_chunk_summary
+from hoverline.operators.ordered import (
+    CHUNK,
+    chunk_order,
+    in_chunk,
+    is_chunked,
+    upto,
+    with_chunk_summary,
+)
 from hoverline.operators.polls import at_rest
 
 
@@ -51,24 +59,28 @@ def landing_marks(polls: DataFrame, max_height: Column | float = 5.0,
                   max_speed: Column | float = 5.0, hold_s: Column | float = 3.0) -> DataFrame:
     """Add ``at_rest``, ``is_landing`` and the flight's ``landing_seq``.
 
-    Needs ``seq``, ``mono_s``, ``height_cm``, ``speed_cms`` and the chunk
-    partitioning of :func:`hoverline.operators.polls.distinct_polls_by_flight`.
-    Limits may be columns, so each run can use its own settings.
-    ``landing_seq`` is null for a flight that never lands.
+    Needs ``seq``, ``mono_s``, ``height_cm``, ``speed_cms`` and the layout of
+    :func:`hoverline.operators.polls.distinct_polls_by_flight`. Limits may be
+    columns, so each run can use its own settings. ``landing_seq`` is null for
+    a flight that never lands.
     """
-    w = in_chunk("flight_id", "mono_s")
+    w = in_chunk(polls, "flight_id", "mono_s")
     rest = at_rest(F.col("height_cm"), F.col("speed_cms"), _lit(max_height), _lit(max_speed))
     local = (polls
              .withColumn("at_rest", rest)
              .withColumn("_prev_rest_local", F.lag("at_rest").over(w)))
-    local_start = F.col("at_rest") & ~F.col("_prev_rest_local")
-    carried = with_chunk_summary(
-        local, "flight_id",
-        [F.min_by("at_rest", "mono_s").alias("_first_rest"),
-         F.max_by("at_rest", "mono_s").alias("_last_rest"),
-         F.min("mono_s").alias("_first_mono"),
-         F.max(F.when(local_start, F.col("mono_s"))).alias("_t")],
-        _open_runs, ["_prev_last_rest", "_carry_in"])
+    if is_chunked(polls):
+        local_start = F.col("at_rest") & ~F.col("_prev_rest_local")
+        carried = with_chunk_summary(
+            local, "flight_id",
+            [F.min_by("at_rest", "mono_s").alias("_first_rest"),
+             F.max_by("at_rest", "mono_s").alias("_last_rest"),
+             F.min("mono_s").alias("_first_mono"),
+             F.max(F.when(local_start, F.col("mono_s"))).alias("_t")],
+            _open_runs, ["_prev_last_rest", "_carry_in"])
+    else:
+        carried = (local.withColumn("_prev_last_rest", F.lit(False))
+                   .withColumn("_carry_in", F.lit(None).cast("double")))
     prev_rest = F.coalesce(F.col("_prev_rest_local"), F.col("_prev_last_rest"))
     starts = F.col("at_rest") & ~prev_rest
     marked = carried.withColumn("_starts_run", starts)
@@ -83,9 +95,12 @@ def landing_marks(polls: DataFrame, max_height: Column | float = 5.0,
                .withColumn("is_landing", F.coalesce(landing, F.lit(False)))
                .drop("_prev_rest_local", "_prev_last_rest", "_carry_in", "_starts_run",
                      "_run_start"))
+    first_landing = F.min(F.when(F.col("is_landing"), F.col("seq")))
+    if not is_chunked(polls):
+        return flagged.withColumn("landing_seq",
+                                  first_landing.over(Window.partitionBy("flight_id")))
     return with_chunk_summary(
-        flagged, "flight_id",
-        [F.min(F.when(F.col("is_landing"), F.col("seq"))).alias("_chunk_landing")],
+        flagged, "flight_id", [first_landing.alias("_chunk_landing")],
         {"landing_seq": F.min("_chunk_landing").over(Window.partitionBy("flight_id"))})
 
 

@@ -1,14 +1,22 @@
-"""Ordered scans over a key that may be arbitrarily large.
+"""Ordered scans over a key (a flight) that may be arbitrarily large.
 
 Rules such as "number the polls of a flight in time order" or "the previous
-poll of the flight" are usually written as windows partitioned by the key,
-which puts every row of one key in one task. Here rows are partitioned by
-(key, chunk), where the chunk is any non-decreasing function of the ordering
-column (a time bucket), so one key's rows spread over many tasks. Each rule is
-computed inside its chunk and then corrected with a per-chunk summary: one row
-per (key, chunk), small enough to order per key, joined back on (key, chunk).
-The big side keeps its (key, chunk) partitioning throughout, so a scan costs
-one shuffle of the rows and a few shuffles of summaries.
+poll of the flight" are windows partitioned by the key. That puts every row of
+one key in one task, which is right while keys are bounded and wrong for a key
+holding a large share of all rows; adaptive execution splits skewed joins but
+not skewed windows. So the layout is chosen from a measured size, like a
+broadcast behind a size check:
+
+* When the largest key has at most :data:`MAX_ROWS_PER_KEY` rows, rows are
+  hash-partitioned by the key once and every rule is a plain window.
+* Otherwise rows are partitioned by (key, chunk), where the chunk is a
+  non-decreasing function of the ordering column (a time bucket), so one key
+  spreads over many tasks. Each rule is computed inside its chunk and then
+  corrected with a per-chunk summary: one row per (key, chunk), small enough
+  to order per key, joined back on (key, chunk).
+
+Both layouts give identical results; the chunked one is selected by the
+presence of the ``_chunk`` column.
 """
 
 from __future__ import annotations
@@ -20,6 +28,9 @@ from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
 
+# Largest number of rows of one key that a single task orders comfortably.
+MAX_ROWS_PER_KEY = 2_000_000
+
 # Default chunk width in seconds of ``mono_s``: at the highest sample rate a
 # chunk holds a few thousand polls.
 CHUNK_SECONDS = 600.0
@@ -34,15 +45,33 @@ def time_chunk(order: str = "mono_s", width: float | None = None) -> Column:
     return F.floor(F.col(order) / F.lit(float(width or CHUNK_SECONDS)))
 
 
-def partition_chunks(df: DataFrame, key: str = "flight_id", chunk: Column | None = None) -> DataFrame:
-    """Add ``_chunk`` (unless present) and hash-partition by (key, chunk)."""
-    if CHUNK not in df.columns:
-        df = df.withColumn(CHUNK, chunk if chunk is not None else time_chunk())
-    return df.repartition(key, CHUNK)
+def largest_key(df: DataFrame, key: str) -> int:
+    """Rows in the largest group of ``key`` (reads only the key column)."""
+    biggest = df.groupBy(key).count().agg(F.max("count")).first()[0]
+    return int(biggest or 0)
+
+
+def is_chunked(df: DataFrame) -> bool:
+    return CHUNK in df.columns
+
 
+def partition_for_scans(df: DataFrame, key: str = "flight_id",
+                        chunk: Column | None = None) -> DataFrame:
+    """Partition rows for ordered scans per ``key``, chunking only hot keys."""
+    if largest_key(df, key) > MAX_ROWS_PER_KEY:
+        return df.withColumn(CHUNK, chunk if chunk is not None else time_chunk()) \
+            .repartition(key, CHUNK)
+    return df.repartition(key)
 
-def in_chunk(key: str = "flight_id", order: str = "mono_s") -> Window:
-    return Window.partitionBy(key, CHUNK).orderBy(order)
+
+def scan_keys(df: DataFrame, key: str = "flight_id") -> list[str]:
+    """The partition keys of an ordered scan: the key, plus the chunk if chunked."""
+    return [key, CHUNK] if is_chunked(df) else [key]
+
+
+def in_chunk(df: DataFrame, key: str = "flight_id", order: str = "mono_s") -> Window:
+    """Order of rows within their key (and chunk, when chunked)."""
+    return Window.partitionBy(*scan_keys(df, key)).orderBy(order)
 
 
 def upto(window: Window) -> Window:
@@ -76,7 +105,12 @@ def with_chunk_summary(df: DataFrame, key: str, aggs: list[Column],
 def with_positions(df: DataFrame, key: str = "flight_id", order: str = "mono_s") -> DataFrame:
     """Add ``seq`` (0-based), ``_prev`` (previous ``order`` value of the key)
     and ``_first`` (smallest ``order`` value of the key)."""
-    w = in_chunk(key, order)
+    w = in_chunk(df, key, order)
+    if not is_chunked(df):
+        return (df
+                .withColumn("seq", (F.row_number().over(w) - 1).cast("bigint"))
+                .withColumn("_prev", F.lag(order).over(w))
+                .withColumn("_first", F.min(order).over(Window.partitionBy(key))))
     local = (df
              .withColumn("_local", F.row_number().over(w))
              .withColumn("_prev_local", F.lag(order).over(w)))
@@ -95,23 +129,27 @@ def with_positions(df: DataFrame, key: str = "flight_id", order: str = "mono_s")
             .drop("_local", "_prev_local", "_offset", "_prev_chunk"))
 
 
-def with_key_min(df: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    """Add the smallest non-null ``value`` per key, through chunk summaries."""
+def with_key_extent(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Add ``_start`` and ``_end``: smallest and largest ``order`` of the key."""
+    whole = Window.partitionBy(key)
+    if not is_chunked(df):
+        return (df.withColumn("_start", F.min(order).over(whole))
+                .withColumn("_end", F.max(order).over(whole)))
     return with_chunk_summary(
-        df, key, [F.min(value).alias("_kmin_chunk")],
-        {name: F.min("_kmin_chunk").over(Window.partitionBy(key))})
+        df, key, [F.min(order).alias("_cmin"), F.max(order).alias("_cmax")],
+        {"_start": F.min("_cmin").over(whole), "_end": F.max("_cmax").over(whole)})
 
 
 def with_neighbour_values(df: DataFrame, value: str, key: str = "flight_id",
                           order: str = "mono_s") -> DataFrame:
     """Add ``_before`` and ``_after``: the nearest non-null ``value`` strictly
     before and after each row of its key."""
-    w = in_chunk(key, order)
-    local = (df
-             .withColumn("_before_local", F.last(value, ignorenulls=True).over(
-                 w.rowsBetween(Window.unboundedPreceding, -1)))
-             .withColumn("_after_local", F.first(value, ignorenulls=True).over(
-                 w.rowsBetween(1, Window.unboundedFollowing))))
+    w = in_chunk(df, key, order)
+    before = F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first(value, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+    if not is_chunked(df):
+        return df.withColumn("_before", before).withColumn("_after", after)
+    local = df.withColumn("_before_local", before).withColumn("_after_local", after)
     ordered = chunk_order(key)
     joined = with_chunk_summary(
         local, key,
@@ -129,13 +167,16 @@ def with_neighbour_values(df: DataFrame, value: str, key: str = "flight_id",
             .drop("_before_local", "_after_local", "_before_chunk", "_after_chunk"))
 
 
-def attach_per_key(df: DataFrame, table: DataFrame, key: str = "flight_id") -> DataFrame:
-    """Inner-join a per-key table (such as run settings) onto chunk-partitioned rows.
+def attach_per_key(df: DataFrame, table: DataFrame, key: str = "flight_id",
+                   how: str = "inner") -> DataFrame:
+    """Join a per-key table (such as run settings) onto rows partitioned for scans.
 
-    The table is joined to the distinct (key, chunk) pairs first, a small
-    join, and the result is joined back on (key, chunk), so the rows keep
-    their partitioning instead of being shuffled by ``key`` again.
+    When chunked, the table is joined to the distinct (key, chunk) pairs first,
+    a small join, and the result is joined back on (key, chunk), so the rows
+    keep their partitioning instead of being shuffled by ``key`` again.
     """
+    if not is_chunked(df):
+        return df.join(table, key, how)
     chunks = df.select(key, CHUNK).distinct()
-    per_chunk = chunks.join(table, key)
-    return df.join(per_chunk, [key, CHUNK])
+    per_chunk = chunks.join(table, key, how)
+    return df.join(per_chunk, [key, CHUNK], how)

@@ -2,10 +2,10 @@
 
 Polls are repeated now and then (exact copies share ``flight_id`` and
 ``mono_s``), so every operator starts from :func:`distinct_polls`. Operators
-that order a flight's polls hash-partition by (``flight_id``, time chunk)
-once (see :mod:`hoverline.operators.ordered`): deduplication, the in-chunk
-windows and the per-chunk corrections reuse that partitioning, and no flight,
-however long, has to fit in one task.
+that order a flight's polls hash-partition them once, by flight, or by
+(flight, time chunk) when a flight is too large for one task (see
+:mod:`hoverline.operators.ordered`); deduplication and every per-flight window
+reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoverline.functions import is_number, planar_speed, resolved_flow
-from hoverline.operators.ordered import CHUNK, in_chunk, partition_chunks, with_positions
+from hoverline.operators.ordered import (
+    in_chunk,
+    partition_for_scans,
+    scan_keys,
+    with_key_extent,
+    with_positions,
+)
 
 POLL_KEY = ["flight_id", "mono_s"]
 
@@ -25,13 +31,13 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 
 def distinct_polls_by_flight(polls: DataFrame, chunk: Column | None = None) -> DataFrame:
-    """Distinct polls partitioned by (flight, chunk) for per-flight ordered work.
+    """Distinct polls partitioned for per-flight ordered work.
 
-    ``chunk`` must not decrease as ``mono_s`` grows; by default it is a time
-    bucket of ``mono_s``.
+    ``chunk`` (used only for flights too large for one task) must not decrease
+    as ``mono_s`` grows; by default it is a time bucket of ``mono_s``.
     """
-    return partition_chunks(polls, "flight_id", chunk).dropDuplicates(
-        ["flight_id", CHUNK, "mono_s"])
+    partitioned = partition_for_scans(polls, "flight_id", chunk)
+    return partitioned.dropDuplicates(scan_keys(partitioned) + ["mono_s"])
 
 
 def fill_readings(polls: DataFrame) -> DataFrame:
@@ -68,13 +74,16 @@ def flag_at_rest(polls: DataFrame, max_height: float = 5.0, max_speed: float = 5
 
 def with_elapsed(polls: DataFrame) -> DataFrame:
     """Add ``seq`` (0-based by ``mono_s``) and seconds since the flight's first poll."""
-    return (with_positions(polls)
-            .withColumn("elapsed_s", F.col("mono_s") - F.col("_first"))
-            .drop("_prev", "_first"))
+    return (with_key_extent(with_seq(polls), "flight_id", "mono_s")
+            .withColumn("elapsed_s", F.col("mono_s") - F.col("_start"))
+            .drop("_start", "_end"))
 
 
 def with_seq(polls: DataFrame) -> DataFrame:
     """Add ``seq``, the 0-based position of each poll in its flight by ``mono_s``."""
+    w = in_chunk(polls, "flight_id", "mono_s")
+    if len(scan_keys(polls)) == 1:
+        return polls.withColumn("seq", (F.row_number().over(w) - 1).cast("bigint"))
     return with_positions(polls).drop("_prev", "_first")
 
 
@@ -122,7 +131,7 @@ def downsample(polls: DataFrame, hz: Column | float = 1.0) -> DataFrame:
     ticked = (polls
               .withColumn("tick", tick_of(rate))
               .withColumn("_dist", F.abs(F.col("mono_s") - F.col("tick") / rate)))
-    nearest = Window.partitionBy("flight_id", CHUNK, "tick").orderBy("_dist", "mono_s")
+    nearest = Window.partitionBy(*scan_keys(polls), "tick").orderBy("_dist", "mono_s")
     return (ticked
             .withColumn("_rank", F.row_number().over(nearest))
             .where(F.col("_rank") == 1)
@@ -142,6 +151,3 @@ def poll_gaps(polls: DataFrame, sample_rate_hz: Column | str = "sample_rate_hz",
             .select("flight_id", "seq", "gap_s"))
 
 
-def flight_order() -> Window:
-    """In-chunk order of a flight's polls."""
-    return in_chunk("flight_id", "mono_s")

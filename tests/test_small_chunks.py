@@ -1,6 +1,7 @@
-"""Ordered per-flight rules give the same answers when flights span many chunks.
+"""Ordered per-flight rules give the same answers when flights are chunked.
 
-With chunks of a few seconds every flight is cut into dozens of pieces, so
+Chunking is forced (as for a flight too large for one task) and chunks are
+made a few seconds wide, so every flight is cut into dozens of pieces and
 positions, previous polls, open at-rest runs, neighbouring states and run
 settings all have to be carried across chunk boundaries.
 """
@@ -28,6 +29,7 @@ CASES = [
 
 @pytest.fixture()
 def tiny_chunks(monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_KEY", 0)
     monkeypatch.setattr(ordered, "CHUNK_SECONDS", 3.0)
     monkeypatch.setattr(ordered, "CHUNK_TICKS", 4)
 
@@ -44,6 +46,7 @@ def test_matches_reference_sql_with_tiny_chunks(spark, tiny_chunks, query, sql,
 def test_state_features_do_not_depend_on_chunking(spark, sf_medium, monkeypatch):
     cols = ["flight_id", "seq", "prev_state", "next_state", "phase"]
     wide = fleet.state_imputation(spark, sf_medium).select(*cols)
+    monkeypatch.setattr(ordered, "MAX_ROWS_PER_KEY", 0)
     monkeypatch.setattr(ordered, "CHUNK_SECONDS", 2.0)
     narrow = fleet.state_imputation(spark, sf_medium).select(*cols)
     assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
