@@ -22,19 +22,24 @@ from pyspark.sql import functions as F
 
 
 def split_sessions(events: DataFrame, key: str, time_s: str, gap_s: float = 30.0,
-                   chunk_s: float = 3600.0) -> DataFrame:
+                   chunk_s: float = 3600.0, distinct_by: tuple[str, ...] = ()) -> DataFrame:
     """Sessions per ``key``: ``session_start``, ``session_end`` and ``messages``.
 
     ``time_s`` is a numeric time in seconds; rows where it is null or NaN are
-    ignored.
+    ignored. Rows equal in ``distinct_by`` count once; such rows must share
+    their time (as copies of one record do), so they meet in the same chunk
+    and are removed there without a shuffle of their own.
     """
     if chunk_s <= gap_s:
         raise ValueError("chunk_s must be larger than gap_s")
     t = F.col(time_s)
     timed = (events
              .where(t.isNotNull() & ~F.isnan(t))
-             .select(F.col(key).alias("_key"), t.alias("_t"))
-             .withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_s))))
+             .select(F.col(key).alias("_key"), t.alias("_t"), *distinct_by)
+             .withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_s)))
+             .repartition("_key", "_chunk"))
+    if distinct_by:
+        timed = timed.dropDuplicates(["_key", "_chunk", *distinct_by])
     in_chunk = Window.partitionBy("_key", "_chunk").orderBy("_t")
     prev = F.lag("_t").over(in_chunk)
     starts = F.when(prev.isNull() | (F.col("_t") - prev > F.lit(gap_s)), 1).otherwise(0)

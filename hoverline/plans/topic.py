@@ -168,8 +168,8 @@ FROM l GROUP BY serial, day"""
 
 def message_sessions(spark: SparkSession, data_dir: str, gap_s: float = 30.0) -> DataFrame:
     """Flight sessions recovered per drone key by splitting at event-time gaps."""
-    records = _topic(spark, data_dir).dropDuplicates(["key", "value"])
-    return split_sessions(decode_messages(records), "serial", "timestamp", gap_s)
+    decoded = decode_messages(_topic(spark, data_dir), keep=("key", "value"))
+    return split_sessions(decoded, "serial", "timestamp", gap_s, distinct_by=("key", "value"))
 
 
 MESSAGE_SESSIONS_SQL = f"""WITH {_DECODED},
