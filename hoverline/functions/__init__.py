@@ -3,6 +3,7 @@
 from hoverline.functions.columns import (
     csv_fields,
     epoch_seconds,
+    flight_log_name,
     is_number,
     nan_to_null,
     parse_iso_instant,
@@ -13,6 +14,6 @@ from hoverline.functions.columns import (
 )
 
 __all__ = [
-    "csv_fields", "epoch_seconds", "is_number", "nan_to_null", "parse_iso_instant",
+    "csv_fields", "epoch_seconds", "flight_log_name", "is_number", "nan_to_null", "parse_iso_instant",
     "planar_speed", "resolved_flow", "utc_date", "valid_height",
 ]

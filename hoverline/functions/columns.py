@@ -92,3 +92,8 @@ def csv_fields(line: Column | str) -> Column:
 
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)) \
         .otherwise(F.transform(parts, unquote))
+
+
+def flight_log_name(started_at: Column | str) -> Column:
+    """A run's log name from its start time: ``flight_YYYYmmdd_HHMMSS``."""
+    return F.concat(F.lit("flight_"), F.date_format(_col(started_at), "yyyyMMdd_HHmmss"))

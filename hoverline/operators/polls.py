@@ -151,3 +151,14 @@ def poll_gaps(polls: DataFrame, sample_rate_hz: Column | str = "sample_rate_hz",
             .select("flight_id", "seq", "gap_s"))
 
 
+
+
+def every_nth(rows: DataFrame, n: Column | int = 1) -> DataFrame:
+    """Keep rows n, 2n, 3n, ... of each flight (``seq`` is 0-based)."""
+    step = n if isinstance(n, Column) else F.lit(int(n))
+    return rows.where((F.col("seq") + 1) % step == 0)
+
+
+def round_readings(rows: DataFrame, cols: tuple[str, ...], scale: int = 3) -> DataFrame:
+    """Round ``cols`` to ``scale`` decimal places, halves away from zero."""
+    return rows.withColumns({c: F.round(c, scale) for c in cols})

@@ -21,6 +21,16 @@ from hoverline.schemas import WINDOW_METRICS
 log = logging.getLogger(__name__)
 
 
+def union_parts(parts: Sequence[DataFrame]) -> DataFrame:
+    """Bag union of result parts by column name; columns a part lacks are null."""
+    if not parts:
+        raise NoResultFiles("no result parts to combine")
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part, allowMissingColumns=True)
+    return combined
+
+
 class NoResultFiles(RuntimeError):
     """No ``part-*.csv`` file exists in the result folders."""
 

@@ -14,14 +14,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoverline.functions import epoch_seconds, nan_to_null
+from hoverline.functions import epoch_seconds, flight_log_name, nan_to_null
 from hoverline.operators.landings import landing_marks
 from hoverline.operators.polls import (
     cap_capture,
     cap_duration,
     distinct_polls_by_flight,
     downsample,
+    every_nth,
     fill_readings,
+    round_readings,
     tick_chunk,
     with_seq,
 )
@@ -72,13 +74,11 @@ def as_log_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``keep`` names more columns (such as the run's archive prefix) to carry.
     """
-    formatted = {
-        "ts_iso": iso_seconds("polled_at"),
-        "elapsed_s": F.round("mono_s", 3),
-        **{c: F.round(c, 3) for c in _ROUNDED},
-    }
-    return rows.select("flight_id", "seq",
-                       *[formatted.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS], *keep)
+    rounded = round_readings(rows.withColumn("elapsed_s", F.col("mono_s")),
+                             ("elapsed_s", *_ROUNDED))
+    formatted = {"ts_iso": iso_seconds("polled_at")}
+    return rounded.select("flight_id", "seq",
+                          *[formatted.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS], *keep)
 
 
 def log_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,11 @@ def flight_ingest_job(spark: SparkSession, data_dir: str, logs_path: str, counts
         write_flight_logs(logged, logs_path)
         if archive_root is not None:
             archive_flight_logs(logged, archive_root)
+        runs = load(spark, data_dir, "flight_runs").select(
+            "flight_id", flight_log_name("started_at").alias("flight_name"))
         (logged.groupBy("flight_id").agg(F.count(F.lit(1)).alias("rows_written"))
+         .join(runs, "flight_id", "left")
+         .select("flight_id", "flight_name", "rows_written")
          .write.mode("overwrite").parquet(counts_path))
     finally:
         logged.unpersist()
@@ -140,7 +144,7 @@ def flight_ingest_job(spark: SparkSession, data_dir: str, logs_path: str, counts
 def status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``print_every_n``-th flight-log row of each run as one JSON line."""
     rows = logged_rows(run_polls(spark, data_dir))
-    picked = rows.where((F.col("seq") + 1) % F.col("print_every_n") == 0)
+    picked = every_nth(rows, F.col("print_every_n"))
     logged = as_log_rows(picked)
     line = F.to_json(F.struct(*[F.col(c) for c in LOG_COLUMNS]), {"ignoreNullFields": "false"})
     return logged.select("flight_id", "seq", line.alias("line"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoverline.functions import epoch_seconds, utc_date
+from hoverline.functions import epoch_seconds, utc_date, valid_height
 from hoverline.operators.aggregates import window_averages
 from hoverline.operators.messages import decode_messages, serial_text, undecodable_messages
 from hoverline.operators.sessions import split_sessions
@@ -200,3 +200,49 @@ def window_aggregation_job(records: DataFrame, output: str, quarantine: str | No
     spark = records.sparkSession
     spark.read.option("header", True).csv(output).show(preview, truncate=False)
     return True
+
+
+def clean_window_averages(spark: SparkSession, data_dir: str,
+                          duration: str = "10 seconds") -> DataFrame:
+    """Window averages fit for reports: height error codes count as missing
+    and yaw is averaged on the circle, so wrapping at +-180 does not distort it.
+
+    One row per non-empty window: message and valid-height counts, the masked
+    mean height, mean battery, pitch and roll, and the circular mean yaw
+    (null when the headings cancel out).
+    """
+    messages = decode_messages(_topic(spark, data_dir)).where(F.col("event_time").isNotNull())
+    rad = F.radians("yaw")
+    height = F.when(valid_height("height"), F.col("height"))
+    agg = (messages
+           .groupBy(F.window("event_time", duration).alias("window"))
+           .agg(F.count(F.lit(1)).alias("messages"),
+                F.count(height).alias("valid_heights"),
+                F.avg(height).alias("avg_height"),
+                F.avg("battery").alias("avg_battery"),
+                F.avg("pitch").alias("avg_pitch"),
+                F.avg("roll").alias("avg_roll"),
+                F.avg(F.sin(rad)).alias("_s"), F.avg(F.cos(rad)).alias("_c")))
+    resultant = F.sqrt(F.col("_s") * F.col("_s") + F.col("_c") * F.col("_c"))
+    mean = F.degrees(F.atan2(F.col("_s"), F.col("_c")))
+    mean = F.when(mean <= -180.0, mean + 360.0).otherwise(mean)
+    return agg.select(
+        F.col("window.start").alias("start_time"), F.col("window.end").alias("end_time"),
+        "messages", "valid_heights", "avg_height", "avg_battery", "avg_pitch", "avg_roll",
+        F.when(resultant >= 1e-9, mean).alias("mean_yaw_deg"))
+
+
+CLEAN_WINDOW_AVERAGES_SQL = f"""WITH {_WINDOWED},
+a AS (SELECT start_time, count(*) AS messages,
+        count(CASE WHEN height IS NOT NULL AND NOT isnan(height)
+                    AND height NOT IN (-100.0, 999.9) THEN height END) AS valid_heights,
+        avg(CASE WHEN height IS NOT NULL AND NOT isnan(height)
+                  AND height NOT IN (-100.0, 999.9) THEN height END) AS avg_height,
+        avg(battery) AS avg_battery, avg(pitch) AS avg_pitch, avg(roll) AS avg_roll,
+        avg(sin(radians(yaw))) AS s, avg(cos(radians(yaw))) AS c
+      FROM w GROUP BY start_time),
+b AS (SELECT *, sqrt(s * s + c * c) AS r, degrees(atan2(s, c)) AS m FROM a)
+SELECT start_time, start_time + INTERVAL 10 SECOND AS end_time, messages, valid_heights,
+  avg_height, avg_battery, avg_pitch, avg_roll,
+  CASE WHEN r >= 1e-9 THEN CASE WHEN m <= -180.0 THEN m + 360.0 ELSE m END END AS mean_yaw_deg
+FROM b"""

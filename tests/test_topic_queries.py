@@ -1,8 +1,11 @@
 """Topic jobs checked against their reference SQL on generated tables."""
 
+import os
+
 import pytest
 
 from hoverline.plans import topic
+from tests.conftest import data_root
 from tests.oracle import assert_matches
 
 CASES = [
@@ -15,12 +18,15 @@ CASES = [
     (topic.resent_messages, topic.RESENT_MESSAGES_SQL),
     (topic.delivery_lag_by_key, topic.DELIVERY_LAG_BY_KEY_SQL),
     (topic.message_sessions, topic.MESSAGE_SESSIONS_SQL),
+    (topic.clean_window_averages, topic.CLEAN_WINDOW_AVERAGES_SQL),
 ]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf_medium, query, sql):
-    assert_matches(query(spark, sf_medium), sql, sf_medium)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, query, sql, scale):
+    data_dir = os.path.join(data_root(), scale)
+    assert_matches(query(spark, data_dir), sql, data_dir)
 
 
 def test_approx_distinct_keys_within_five_percent(spark, sf_medium):
