@@ -267,3 +267,28 @@ def test_report_skips_a_missing_metric_and_needs_start_time(spark, scratch, capl
     with pytest.raises(NoResultFiles):
         window_report(spark, [f"{scratch}/c"])
 
+
+
+def test_flight_log_name_from_start_time(spark):
+    from hoverline.functions import flight_log_name
+
+    df = spark.createDataFrame([(dt.datetime(2025, 10, 29, 19, 10, 16),)], "t timestamp")
+    assert df.select(flight_log_name("t")).first()[0] == "flight_20251029_191016"
+
+
+def test_union_parts_fills_missing_columns(spark):
+    from hoverline.operators.report import union_parts
+
+    a = spark.createDataFrame([(1, 2.0)], "start_time int, avg_height double")
+    b = spark.createDataFrame([(3,)], "start_time int")
+    rows = sorted(tuple(r) for r in union_parts([a, b]).collect())
+    assert rows == [(1, 2.0), (3, None)]
+    with pytest.raises(NoResultFiles):
+        union_parts([])
+
+
+def test_round_readings_rounds_decimal_halves_away_from_zero(spark):
+    from hoverline.operators.polls import round_readings
+
+    df = spark.createDataFrame([(12.3455, -0.0125)], "a double, b double")
+    assert tuple(round_readings(df, ("a", "b")).first()) == (12.346, -0.013)
