@@ -98,7 +98,7 @@ def _detector(hold_s: float, expire_ms: int):
         if state.hasTimedOut and not p_mono:
             state.remove()
             return
-        frames = [b[["mono_s", "at_rest", "event_ms"]] for b in batches]
+        frames = [b[["mono_s", "at_rest", "event_ms"]] for b in batches if len(b)]
         if p_mono:
             frames.append(pd.DataFrame({"mono_s": p_mono, "at_rest": p_rest, "event_ms": p_ms}))
         if not frames:
@@ -132,7 +132,7 @@ def _detector(hold_s: float, expire_ms: int):
                     "landing_seq": [processed + landing],
                     "landing_s": [mono[landing]],
                     "landed_at": [pd.Timestamp(int(released["event_ms"].iloc[landing]),
-                                               unit="ms")],
+                                               unit="ms", tz="UTC")],
                 }))
         if len(released):
             processed += len(released)
