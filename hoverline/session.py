@@ -66,17 +66,18 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
+    """Make this package importable by Python workers of a local session.
 
-    Jobs that run Python on executors (grouped pandas state) call this; it
-    zips the installed package once per application and adds it with
-    ``addPyFile``, which distributes it through Spark's file server.
+    Jobs that run Python on executors (grouped pandas state) call this. On a
+    cluster the package is installed on the executors or passed with
+    ``--py-files`` when the application is submitted, so nothing is done; a
+    local session gets the package zipped once and added with ``addPyFile``.
     """
     import os
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="hoverline-py-"), "hoverline.zip")
