@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hoverline.functions import is_number
 from hoverline.operators.ordered import with_key_extent, with_neighbour_values
+from hoverline.session import materialize
 from hoverline.schemas import HEIGHT_ERROR_CODES
 
 # Reported values that carry no state.
@@ -116,9 +117,11 @@ def impute_states(polls: DataFrame) -> DataFrame:
     """Fill in missing or ``0`` states; keeps the reported state where it exists.
 
     Adds ``imputed_state`` and ``imputed`` (true where the state was filled in).
+    The features are stored once in the shared folder; learning every level
+    and predicting then read that table.
     """
     labelled = polls.withColumn("label", reported_state(F.col("state")))
-    featured = with_state_features(labelled)
+    featured = materialize(with_state_features(labelled), "state-features")
     model = learn_state_model(featured)
     unknown = predict_state(featured.where(F.col("label").isNull()), model)
     known = featured.where(F.col("label").isNotNull()) \
@@ -141,7 +144,7 @@ def holdout_accuracy(polls: DataFrame, fraction: float = 0.2, seed: int = 7) ->
     hidden = truth.isNotNull() & (bucket < int(fraction * 1000))
     marked = polls.withColumn("_truth", truth).withColumn("_hidden", hidden) \
         .withColumn("label", F.when(~F.col("_hidden"), F.col("_truth")))
-    featured = with_state_features(marked)
+    featured = materialize(with_state_features(marked), "state-holdout")
     model = learn_state_model(featured)
     scored = predict_state(featured.where(F.col("_hidden")), model)
     result = scored.agg(F.avg((F.col("predicted_state") == F.col("_truth")).cast("double")),

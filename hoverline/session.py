@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for dates and ISO text, and
 # adaptive execution so shuffle sizes, skewed joins and broadcast choices are
@@ -89,3 +89,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new Parquet table in the shared folder and read it back.
+
+    For multi-pass jobs: every later pass scans the stored table (reading only
+    the columns it needs) instead of recomputing the lineage, and a lost
+    executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
