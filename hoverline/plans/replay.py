@@ -9,12 +9,27 @@ from pyspark.sql import functions as F
 
 from hoverline.functions import epoch_seconds, nan_to_null, parse_iso_instant
 from hoverline.session import use_utc
+from hoverline.sources.logs import headed_rows, read_log_files
 from hoverline.sources.tables import load
 from hoverline.sources.topic import encode_records, publish
 
 _METRICS = ("height", "pitch", "roll", "yaw", "battery")
 
 
+def read_replay_files(spark: SparkSession, path: str, glob_filter: str = "*.csv") -> DataFrame:
+    """Replay export CSV files under ``path`` as replay rows.
+
+    ``file_name`` is the file's name, ``row_no`` the 0-based data row within
+    the file (exact, as each file is read whole), ``timestamp`` stays text and
+    the readings are doubles (unparseable cells become null).
+    """
+    rows = headed_rows(read_log_files(spark, path, glob_filter), ("timestamp", *_METRICS))
+    return rows.select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        (F.col("line_no") - 1).alias("row_no"), "timestamp",
+        *[F.col(m).try_cast("double").alias(m) for m in _METRICS])
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return load(spark, data_dir, "replay_rows")

@@ -155,3 +155,24 @@ def test_strict_csv_read_fails_on_mixed_headers(spark, scratch):
         fh.write("ts_iso,height_cm,elapsed_s\n2026-01-01T00:00:00+00:00,12.5,0.5\n")
     with pytest.raises(ValueError):
         log_source.strict_scan_csv(spark, mixed)
+
+
+def test_replay_files_read_into_replay_rows(spark, scratch):
+    # Made-up replay export files: one with a quoted cell and a blank line.
+    os.makedirs(f"{scratch}/replay/day1")
+    with open(f"{scratch}/replay/day1/a.csv", "w") as fh:
+        fh.write("timestamp,height,pitch,roll,yaw,battery\n"
+                 "2024-01-01 00:00:01.250000,10.5,1,2,3,90\n"
+                 "\n"
+                 "n/a,\"11\",,2,3,x\n")
+    with open(f"{scratch}/replay/b.csv", "w") as fh:
+        fh.write("height,timestamp,battery\n7,2024-01-01T00:00:00-05:00,80\n")
+    rows = replay.read_replay_files(spark, f"{scratch}/replay")
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == [
+        ("a.csv", 0, "2024-01-01 00:00:01.250000", 10.5, 1.0, 2.0, 3.0, 90.0),
+        ("a.csv", 2, "n/a", 11.0, None, 2.0, 3.0, None),
+        ("b.csv", 0, "2024-01-01T00:00:00-05:00", 7.0, None, None, None, 80.0),
+    ]
+    messages = replay.replay_messages(rows).collect()
+    assert [m.timestamp for m in messages] == [1704067201.25, None, 1704085200.0]
