@@ -10,6 +10,7 @@ reuse that partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,10 +37,16 @@ def distinct_polls_by_flight(polls: DataFrame, chunk: Column | None = None) -> D
     """Distinct polls partitioned for per-flight ordered work.
 
     ``chunk`` (used only for flights too large for one task) must not decrease
-    as ``mono_s`` grows; by default it is a time bucket of ``mono_s``.
+    as ``mono_s`` grows; by default it is a time bucket of ``mono_s``. In the
+    chunked layout the rules read the polls several times (rows and per-chunk
+    summaries), so the partitioned polls are persisted once, keeping their
+    partitioning, instead of being scanned and shuffled for every pass.
     """
     partitioned = partition_for_scans(polls, "flight_id", chunk)
-    return partitioned.dropDuplicates(scan_keys(partitioned) + ["mono_s"])
+    distinct = partitioned.dropDuplicates(scan_keys(partitioned) + ["mono_s"])
+    if is_chunked(distinct):
+        return distinct.persist(StorageLevel.MEMORY_AND_DISK)
+    return distinct
 
 
 def fill_readings(polls: DataFrame) -> DataFrame:
