@@ -84,19 +84,32 @@ def learn_state_model(featured: DataFrame, label: str = "label",
     """Most frequent label per feature combination, one table per level, and
     the overall most frequent label.
 
-    Ties go to the larger state text so the model is deterministic.
+    All levels are counted in one pass with grouping sets; ``grouping_id``
+    tells the levels apart, so a feature that is really null stays distinct
+    from one a level does not use. Ties go to the larger state text so the
+    model is deterministic.
     """
     known = featured.where(F.col(label).isNotNull())
+    features = sorted({k for keys in levels for k in keys})
+    counts = (known
+              .groupingSets([[*keys, label] for keys in levels] + [[label]], *features, label)
+              .agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")))
+    best = (counts.groupBy("_gid", *features)
+            .agg(F.max(F.struct("_n", label)).getField(label).alias("_best")))
+    best = materialize(best, "state-model")
+
+    def level_gid(keys: tuple[str, ...]) -> int:
+        grouped = set(keys) | {label}
+        order = [*features, label]
+        return sum(1 << (len(order) - 1 - i) for i, c in enumerate(order) if c not in grouped)
+
     tables = []
     for i, keys in enumerate(levels):
-        counts = known.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("_n"))
-        best = (counts.groupBy(*keys)
-                .agg(F.max(F.struct("_n", label)).getField(label).alias(f"_pred{i}"))
-                .select(*[F.col(k).alias(f"_m{i}_{k}") for k in keys], f"_pred{i}"))
-        tables.append(best)
-    overall = (known.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.max(F.struct("_n", label)).getField(label)).first()[0])
-    return tables, overall
+        tables.append(best.where(F.col("_gid") == level_gid(keys))
+                      .select(*[F.col(k).alias(f"_m{i}_{k}") for k in keys],
+                              F.col("_best").alias(f"_pred{i}")))
+    overall = best.where(F.col("_gid") == level_gid(())).select("_best").first()
+    return tables, (overall[0] if overall else None)
 
 
 def predict_state(featured: DataFrame, model: tuple[list[DataFrame], str | None],
