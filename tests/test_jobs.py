@@ -176,3 +176,25 @@ def test_replay_files_read_into_replay_rows(spark, scratch):
     ]
     messages = replay.replay_messages(rows).collect()
     assert [m.timestamp for m in messages] == [1704067201.25, None, 1704085200.0]
+
+
+def test_log_conversion_job_lists_problem_files_beside_the_readings(spark, scratch):
+    # Made-up files: one good, one header-only, one not a flight log.
+    header = "ts_iso,elapsed_s,height_cm\n"
+    files = spark.createDataFrame(
+        [("a.csv", header + "2026-01-01T00:00:00+00:00,0.0,1\n"),
+         ("b.csv", header), ("c.csv", "id,name\n1,x\n")],
+        "path string, content string").select(
+        "path", F.current_timestamp().alias("modificationTime"),
+        F.length("content").cast("bigint").alias("length"),
+        F.col("content").cast("binary").alias("content"))
+    logs.log_conversion_job(spark, files, f"{scratch}/table", quarantine=f"{scratch}/quarantine")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/quarantine").collect())
+    assert got == [("b.csv", "header_only"), ("c.csv", "bad_header")]
+
+
+def test_log_backfill_publishes_every_row(spark, sf_small, scratch):
+    files = spark.read.parquet(f"{sf_small}/log_files.parquet")
+    sent = logs.log_backfill_job(files, table_sink(f"{scratch}/topic", "logs"))
+    assert sent == logs.log_backfill_messages(spark, sf_small).count()
+    assert spark.read.parquet(f"{scratch}/topic").count() == sent
