@@ -14,7 +14,7 @@ from hoverline.functions import is_number, utc_date, valid_height
 from hoverline.operators.aggregates import window_averages
 from hoverline.operators.imputation import impute_states
 from hoverline.operators.landings import detect_landings, landing_marks, trim_after_landing
-from hoverline.operators.ordered import attach_per_key
+from hoverline.operators.ordered import attach_per_key, with_neighbour_values
 from hoverline.operators.polls import (
     cap_capture,
     cap_duration,
@@ -559,3 +559,33 @@ def state_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_states(flight_polls(spark, data_dir)).select(
         "flight_id", "seq", "mono_s", "state", "imputed_state", "imputed",
         "prev_state", "next_state", "phase", "height_band", "speed_band")
+
+
+def battery_rises_by_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights whose battery reading rose above the previous reading.
+
+    A discharging battery only falls, so a rise marks a sensor glitch or a
+    battery swap. Per flight with at least one rise: valid readings, rises
+    (readings above the flight's previous valid reading) and the largest rise.
+    """
+    polls = distinct_polls_by_flight(_polls(spark, data_dir))
+    valid = polls.withColumn(
+        "_battery", F.when(is_number("battery_percent"), F.col("battery_percent")))
+    rise = F.col("_battery") - F.col("_before")
+    return (with_neighbour_values(valid, "_battery")
+            .withColumn("_rise", F.when(rise > 0, rise))
+            .groupBy("flight_id")
+            .agg(F.count("_battery").alias("readings"),
+                 F.count("_rise").alias("rises"),
+                 F.max("_rise").alias("max_rise"))
+            .where(F.col("rises") > 0))
+
+
+BATTERY_RISES_BY_FLIGHT_SQL = f"""WITH {_DISTINCT},
+v AS (SELECT flight_id, mono_s,
+        CASE WHEN NOT isnan(battery_percent) THEN battery_percent END AS b FROM p),
+r AS (SELECT flight_id, b, b - last_value(b IGNORE NULLS) OVER (PARTITION BY flight_id
+        ORDER BY mono_s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS d FROM v)
+SELECT flight_id, count(b) AS readings, count(*) FILTER (WHERE d > 0) AS rises,
+  max(CASE WHEN d > 0 THEN d END) AS max_rise
+FROM r GROUP BY flight_id HAVING count(*) FILTER (WHERE d > 0) > 0"""

@@ -23,6 +23,7 @@ CASES = [
     (fleet.sampling_gaps, fleet.POLL_GAPS_SQL),
     (fleet.flight_summary, fleet.FLIGHT_SUMMARY_SQL),
     (fleet.auto_stop_landings, fleet.AUTO_STOP_LANDINGS_SQL),
+    (fleet.battery_rises_by_flight, fleet.BATTERY_RISES_BY_FLIGHT_SQL),
     (ingest.log_flight_ingest, ingest.LOG_FLIGHT_INGEST_SQL),
 ]
 
