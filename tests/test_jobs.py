@@ -198,3 +198,29 @@ def test_log_backfill_publishes_every_row(spark, sf_small, scratch):
     sent = logs.log_backfill_job(files, table_sink(f"{scratch}/topic", "logs"))
     assert sent == logs.log_backfill_messages(spark, sf_small).count()
     assert spark.read.parquet(f"{scratch}/topic").count() == sent
+
+
+def test_flight_log_files_round_trip_in_order(spark, sf_small, scratch):
+    from hoverline.schemas import LOG_COLUMNS, LOG_TEXT_COLUMNS
+    from hoverline.sources.sinks import write_flight_logs
+
+    rows = ingest.log_flight_ingest(spark, sf_small)
+    write_flight_logs(rows, f"{scratch}/logs")
+    schema = ", ".join(f"{c} {'string' if c in LOG_TEXT_COLUMNS else 'double'}"
+                       for c in LOG_COLUMNS)
+    back = spark.read.schema(schema + ", flight_id bigint").option("header", True) \
+        .csv(f"{scratch}/logs")
+    want = rows.drop("seq").select(*LOG_COLUMNS, "flight_id")
+    assert back.count() == want.count()
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    for folder in glob.glob(f"{scratch}/logs/flight_id=*")[:10]:
+        (part,) = glob.glob(f"{folder}/part-*.csv")
+        with open(part) as fh:
+            elapsed = [float(r["elapsed_s"]) for r in csv.DictReader(fh)]
+        assert elapsed == sorted(elapsed)
+
+
+def test_status_feed_lines_round_trip(spark, sf_small, scratch):
+    ingest.status_feed_job(spark, sf_small, f"{scratch}/feed2")
+    back = sorted(r.value for r in spark.read.text(f"{scratch}/feed2").collect())
+    assert back == sorted(r.line for r in ingest.status_feed(spark, sf_small).collect())
