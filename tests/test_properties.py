@@ -83,3 +83,55 @@ def test_encoded_messages_decode_to_the_same_values(spark, seed):
     expected = records.where(F.col("timestamp").isNotNull()).drop("key", "value", "partition")
     got = decoded.select("offset", "timestamp", "height", "pitch", "roll", "yaw", "battery")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_csv_fields_split_like_a_csv_writer(spark):
+    import csv
+    import io
+
+    from hoverline.functions import csv_fields
+
+    rng = random.Random(11)
+    alphabet = ["a", "b", " ", ",", '"', "'", "[", "]", "7", "-", "."]
+    lines, expected = [], []
+    for _ in range(300):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+                  for _ in range(rng.randint(1, 6))]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+        expected.append(fields)
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", csv_fields(F.col("line")).alias("f")).collect()}
+    for i, fields in enumerate(expected):
+        assert got[i] == fields, (lines[i], got[i], fields)
+
+
+def test_iso_reading_matches_python(spark):
+    import datetime as dt
+
+    from hoverline.functions import epoch_seconds, parse_iso_instant
+
+    rng = random.Random(13)
+    texts, want = [], []
+    for _ in range(300):
+        micros = rng.randrange(0, 2_000_000_000_000_000)
+        instant = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+        offset = dt.timedelta(minutes=rng.choice([0, -300, -240, 330, 60]))
+        local = instant.astimezone(dt.timezone(offset))
+        digits = rng.choice([0, 3, 6])
+        text = local.strftime("%Y-%m-%d") + rng.choice([" ", "T"]) + local.strftime("%H:%M:%S")
+        if digits:
+            text += "." + f"{local.microsecond:06d}"[:digits]
+        with_zone = rng.random() < 0.7
+        if with_zone:
+            text += local.strftime("%z")[:3] + rng.choice([":", ""]) + local.strftime("%z")[3:]
+        parsed = dt.datetime.fromisoformat(text.replace(" ", "T"))
+        if parsed.tzinfo is None:
+            parsed = parsed.replace(tzinfo=dt.timezone.utc)
+        texts.append(text)
+        want.append(round(parsed.timestamp() * 1e6))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.s for r in df.select("i", epoch_seconds(parse_iso_instant("t")).alias("s")).collect()}
+    for i, micros in enumerate(want):
+        assert round(got[i] * 1e6) == micros, texts[i]
