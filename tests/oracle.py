@@ -9,6 +9,10 @@ import os
 
 import duckdb
 
+# Doubles agree when within this relative (or absolute, near zero) tolerance:
+# sums of doubles depend on the order rows are added in.
+TOLERANCE = 1e-9
+
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
@@ -25,30 +29,40 @@ def _norm(v):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
         return ("ts", round(v.timestamp() * 1e6))
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("f", float(f"{v:.9g}"))
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return ("b", bytes(v))
     if isinstance(v, bool):
         return ("bool", v)
-    if isinstance(v, int):
-        return ("f", float(f"{float(v):.9g}"))
+    if isinstance(v, (int, float)):
+        v = float(v)
+        return ("nan",) if math.isnan(v) else ("f", v)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return ("b", bytes(v))
     return ("v", v)
 
 
+def _sort_key(row: tuple) -> str:
+    """Order rows on every value; doubles within tolerance of each other only
+    reorder rows that agree on everything else."""
+    return repr(row)
+
+
+def _same(a: tuple, b: tuple) -> bool:
+    if a[0] == "f" and b[0] == "f":
+        return math.isclose(a[1], b[1], rel_tol=TOLERANCE, abs_tol=TOLERANCE)
+    return a == b
+
+
 def normalise(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
 def assert_matches(df, sql: str, data_dir: str) -> int:
-    """Assert same columns and the same bag of rows (floats to 9 digits)."""
+    """Assert same columns and the same bag of rows (doubles within tolerance)."""
     cols, expected = duckdb_rows(sql, data_dir)
     assert list(df.columns) == list(cols), (df.columns, cols)
     got = normalise(df.collect())
     want = normalise(expected)
     assert len(got) == len(want), (len(got), len(want))
-    mismatched = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatched = [(g, w) for g, w in zip(got, want)
+                  if len(g) != len(w) or not all(_same(x, y) for x, y in zip(g, w))]
     assert not mismatched, mismatched[:5]
     return len(got)
