@@ -5,15 +5,17 @@ from hoverline.functions.columns import (
     epoch_seconds,
     flight_log_name,
     is_number,
+    mean,
     nan_to_null,
     parse_iso_instant,
     planar_speed,
     resolved_flow,
+    sql_mean,
     utc_date,
     valid_height,
 )
 
 __all__ = [
     "csv_fields", "epoch_seconds", "flight_log_name", "is_number", "nan_to_null", "parse_iso_instant",
-    "planar_speed", "resolved_flow", "utc_date", "valid_height",
+    "planar_speed", "resolved_flow", "utc_date", "valid_height", "mean", "sql_mean",
 ]

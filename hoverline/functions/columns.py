@@ -97,3 +97,44 @@ def csv_fields(line: Column | str) -> Column:
 def flight_log_name(started_at: Column | str) -> Column:
     """A run's log name from its start time: ``flight_YYYYmmdd_HHMMSS``."""
     return F.concat(F.lit("flight_"), F.date_format(_col(started_at), "yyyyMMdd_HHmmss"))
+
+
+# Decimal places of the exact sums behind means: readings such as heights,
+# angles and battery levels are written with at most this many.
+MEAN_SCALE = 3
+
+# Largest magnitude summed exactly; larger values use the double mean.
+EXACT_LIMIT = 1e12
+
+
+def mean(c: Column | str, scale: int = MEAN_SCALE) -> Column:
+    """Mean of the non-null values (an aggregate), independent of row order.
+
+    When every value is exactly a decimal with ``scale`` places, the values
+    are summed as whole numbers of 10**-scale units, which is exact, so the
+    result does not depend on how rows are partitioned or merged. Otherwise it
+    is the ordinary double mean. A NaN makes the mean NaN; no values give null.
+    """
+    x = _col(c)
+    unit = float(10 ** scale)
+    plain = ~F.isnan(x) & (F.abs(x) < F.lit(EXACT_LIMIT))
+    units = F.when(plain, F.floor(x * unit + F.lit(0.5)))
+    exact = F.when(units.cast("double") / unit == x, units)
+    total = F.try_sum(exact)
+    n = F.count(x)
+    # A NaN never fits, so a NaN sends the mean to avg, which returns NaN.
+    return (F.when(n == 0, F.lit(None).cast("double"))
+            .when((F.count(exact) == n) & total.isNotNull(),
+                  total.cast("double") / unit / n)
+            .otherwise(F.avg(x)))
+
+
+def sql_mean(x: str, scale: int = MEAN_SCALE) -> str:
+    """The same mean in DuckDB SQL, for reference queries."""
+    dec = (f"CAST(CASE WHEN isnan({x}) OR abs({x}) >= {EXACT_LIMIT:.0f} THEN NULL ELSE {x} END "
+           f"AS DECIMAL(18,{scale}))")
+    return (f"CASE WHEN count({x}) = 0 THEN NULL "
+            f"WHEN count(*) FILTER (WHERE isnan({x})) > 0 THEN 'NaN'::DOUBLE "
+            f"WHEN count(*) FILTER (WHERE CAST({dec} AS DOUBLE) = {x}) = count({x}) "
+            f"THEN CAST(sum({dec}) AS DOUBLE) / count({x}) "
+            f"ELSE avg({x}) END")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoverline.functions import is_number, utc_date, valid_height
+from hoverline.functions import is_number, mean, sql_mean, utc_date, valid_height
 from hoverline.operators.aggregates import window_averages
 from hoverline.operators.imputation import impute_states
 from hoverline.operators.landings import detect_landings, landing_marks, trim_after_landing
@@ -242,19 +242,19 @@ def poll_stats_by_drone(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = polls.where(is_number("height_cm") & is_number("angle_yaw_deg"))
     return usable.groupBy("drone_id").agg(
         F.count(F.lit(1)).alias("polls_used"),
-        F.avg("height_cm").alias("avg_height_cm"),
+        mean("height_cm").alias("avg_height_cm"),
         F.min("height_cm").alias("min_height_cm"),
         F.max("height_cm").alias("max_height_cm"),
-        F.avg("speed_cms").alias("avg_speed_cms"),
+        mean("speed_cms").alias("avg_speed_cms"),
         F.min("speed_cms").alias("min_speed_cms"),
         F.max("speed_cms").alias("max_speed_cms"),
         F.var_samp("angle_yaw_deg").alias("yaw_variance_deg2"))
 
 
 POLL_STATS_BY_DRONE_SQL = f"""WITH {_FILLED}
-SELECT drone_id, count(*) AS polls_used, avg(height_cm) AS avg_height_cm,
+SELECT drone_id, count(*) AS polls_used, {sql_mean('height_cm')} AS avg_height_cm,
   min(height_cm) AS min_height_cm, max(height_cm) AS max_height_cm,
-  avg(speed) AS avg_speed_cms, min(speed) AS min_speed_cms, max(speed) AS max_speed_cms,
+  {sql_mean('speed')} AS avg_speed_cms, min(speed) AS min_speed_cms, max(speed) AS max_speed_cms,
   var_samp(angle_yaw_deg) AS yaw_variance_deg2
 FROM s WHERE height_cm IS NOT NULL AND NOT isnan(height_cm)
   AND angle_yaw_deg IS NOT NULL AND NOT isnan(angle_yaw_deg)
@@ -335,7 +335,7 @@ def masked_stats_by_flight(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("flight_id")
             .agg(F.count(F.lit(1)).alias("polls"),
                  F.count("_h").alias("valid_heights"),
-                 F.avg("_h").alias("avg_height_cm"),
+                 mean("_h").alias("avg_height_cm"),
                  F.min("_h").alias("min_height_cm"),
                  F.max("_h").alias("max_height_cm")))
 
@@ -345,7 +345,7 @@ _VALID_H = ("height_cm IS NOT NULL AND NOT isnan(height_cm) "
 
 MASKED_STATS_BY_FLIGHT_SQL = f"""WITH {_DISTINCT},
 v AS (SELECT flight_id, CASE WHEN {_VALID_H} THEN height_cm END AS h FROM p)
-SELECT flight_id, count(*) AS polls, count(h) AS valid_heights, avg(h) AS avg_height_cm,
+SELECT flight_id, count(*) AS polls, count(h) AS valid_heights, {sql_mean('h')} AS avg_height_cm,
   min(h) AS min_height_cm, max(h) AS max_height_cm
 FROM v GROUP BY flight_id"""
 
@@ -360,12 +360,12 @@ def circular_yaw_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.avg(F.sin(rad)).alias("_s"),
                 F.avg(F.cos(rad)).alias("_c")))
     resultant = F.sqrt(F.col("_s") * F.col("_s") + F.col("_c") * F.col("_c"))
-    mean = F.degrees(F.atan2(F.col("_s"), F.col("_c")))
-    mean = F.when(mean <= -180.0, mean + 360.0).otherwise(mean)
+    heading = F.degrees(F.atan2(F.col("_s"), F.col("_c")))
+    heading = F.when(heading <= -180.0, heading + 360.0).otherwise(heading)
     return (agg
             .withColumn("resultant", resultant)
             .select("flight_id", "n", "resultant",
-                    F.when(F.col("resultant") >= 1e-9, mean).alias("mean_yaw_deg"),
+                    F.when(F.col("resultant") >= 1e-9, heading).alias("mean_yaw_deg"),
                     (F.lit(1.0) - F.col("resultant")).alias("circular_variance")))
 
 
@@ -532,9 +532,9 @@ POLL_WINDOW_AVERAGES_SQL = f"""WITH {_DISTINCT},
 w AS (SELECT *, make_timestamp(CAST(floor(epoch_us(polled_at) / 10000000) AS BIGINT)
         * 10000000) AS start_time FROM p)
 SELECT flight_id, start_time, start_time + INTERVAL 10 SECOND AS end_time,
-  avg(height_cm) AS avg_height, avg(battery_percent) AS avg_battery,
-  avg(angle_pitch_deg) AS avg_pitch, avg(angle_roll_deg) AS avg_roll,
-  avg(angle_yaw_deg) AS avg_yaw
+  {sql_mean('height_cm')} AS avg_height, {sql_mean('battery_percent')} AS avg_battery,
+  {sql_mean('angle_pitch_deg')} AS avg_pitch, {sql_mean('angle_roll_deg')} AS avg_roll,
+  {sql_mean('angle_yaw_deg')} AS avg_yaw
 FROM w GROUP BY flight_id, start_time"""
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoverline.functions import epoch_seconds, utc_date, valid_height
+from hoverline.functions import epoch_seconds, mean, sql_mean, utc_date, valid_height
 from hoverline.operators.aggregates import window_averages
 from hoverline.operators.messages import decode_messages, serial_text, undecodable_messages
 from hoverline.operators.sessions import split_sessions
@@ -76,9 +76,10 @@ _WINDOWED = _DECODED + """,
 w AS (SELECT *, make_timestamp(CAST(floor(epoch_us(event_time) / 10000000) AS BIGINT)
         * 10000000) AS start_time FROM m)"""
 
-_AVERAGES = """start_time, start_time + INTERVAL 10 SECOND AS end_time, avg(height) AS avg_height,
-  avg(battery) AS avg_battery, avg(pitch) AS avg_pitch, avg(roll) AS avg_roll,
-  avg(yaw) AS avg_yaw"""
+_AVERAGES = (f"start_time, start_time + INTERVAL 10 SECOND AS end_time, "
+             f"{sql_mean('height')} AS avg_height, {sql_mean('battery')} AS avg_battery, "
+             f"{sql_mean('pitch')} AS avg_pitch, {sql_mean('roll')} AS avg_roll, "
+             f"{sql_mean('yaw')} AS avg_yaw")
 
 WINDOW_AGGREGATION_JOB_SQL = f"""WITH {_WINDOWED}
 SELECT {_AVERAGES} FROM w GROUP BY start_time ORDER BY start_time"""
@@ -218,29 +219,28 @@ def clean_window_averages(spark: SparkSession, data_dir: str,
            .groupBy(F.window("event_time", duration).alias("window"))
            .agg(F.count(F.lit(1)).alias("messages"),
                 F.count(height).alias("valid_heights"),
-                F.avg(height).alias("avg_height"),
-                F.avg("battery").alias("avg_battery"),
-                F.avg("pitch").alias("avg_pitch"),
-                F.avg("roll").alias("avg_roll"),
+                mean(height).alias("avg_height"),
+                mean("battery").alias("avg_battery"),
+                mean("pitch").alias("avg_pitch"),
+                mean("roll").alias("avg_roll"),
                 F.avg(F.sin(rad)).alias("_s"), F.avg(F.cos(rad)).alias("_c")))
     resultant = F.sqrt(F.col("_s") * F.col("_s") + F.col("_c") * F.col("_c"))
-    mean = F.degrees(F.atan2(F.col("_s"), F.col("_c")))
-    mean = F.when(mean <= -180.0, mean + 360.0).otherwise(mean)
+    heading = F.degrees(F.atan2(F.col("_s"), F.col("_c")))
+    heading = F.when(heading <= -180.0, heading + 360.0).otherwise(heading)
     return agg.select(
         F.col("window.start").alias("start_time"), F.col("window.end").alias("end_time"),
         "messages", "valid_heights", "avg_height", "avg_battery", "avg_pitch", "avg_roll",
-        F.when(resultant >= 1e-9, mean).alias("mean_yaw_deg"))
+        F.when(resultant >= 1e-9, heading).alias("mean_yaw_deg"))
 
 
 CLEAN_WINDOW_AVERAGES_SQL = f"""WITH {_WINDOWED},
-a AS (SELECT start_time, count(*) AS messages,
-        count(CASE WHEN height IS NOT NULL AND NOT isnan(height)
-                    AND height NOT IN (-100.0, 999.9) THEN height END) AS valid_heights,
-        avg(CASE WHEN height IS NOT NULL AND NOT isnan(height)
-                  AND height NOT IN (-100.0, 999.9) THEN height END) AS avg_height,
-        avg(battery) AS avg_battery, avg(pitch) AS avg_pitch, avg(roll) AS avg_roll,
+v AS (SELECT *, CASE WHEN height IS NOT NULL AND NOT isnan(height)
+        AND height NOT IN (-100.0, 999.9) THEN height END AS vh FROM w),
+a AS (SELECT start_time, count(*) AS messages, count(vh) AS valid_heights,
+        {sql_mean('vh')} AS avg_height, {sql_mean('battery')} AS avg_battery,
+        {sql_mean('pitch')} AS avg_pitch, {sql_mean('roll')} AS avg_roll,
         avg(sin(radians(yaw))) AS s, avg(cos(radians(yaw))) AS c
-      FROM w GROUP BY start_time),
+      FROM v GROUP BY start_time),
 b AS (SELECT *, sqrt(s * s + c * c) AS r, degrees(atan2(s, c)) AS m FROM a)
 SELECT start_time, start_time + INTERVAL 10 SECOND AS end_time, messages, valid_heights,
   avg_height, avg_battery, avg_pitch, avg_roll,

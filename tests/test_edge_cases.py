@@ -292,3 +292,20 @@ def test_round_readings_rounds_decimal_halves_away_from_zero(spark):
 
     df = spark.createDataFrame([(12.3455, -0.0125)], "a double, b double")
     assert tuple(round_readings(df, ("a", "b")).first()) == (12.346, -0.013)
+
+
+def test_mean_is_exact_and_order_independent(spark):
+    from hoverline.functions import mean
+
+    # Ten readings of 0.1 sum to exactly 1.0 only when added exactly.
+    rows = [(i % 3, 0.1) for i in range(10)]
+    df = spark.createDataFrame(rows, "k int, x double")
+    for parts in (1, 3, 7):
+        got = df.repartition(parts, "k").agg(mean("x")).first()[0]
+        assert got == 0.1
+    mixed = spark.createDataFrame([(0.1,), (float("nan"),)], "x double")
+    assert math.isnan(mixed.agg(mean("x")).first()[0])
+    fine = spark.createDataFrame([(1.0 / 3,), (2.0 / 3,)], "x double")
+    assert fine.agg(mean("x")).first()[0] == pytest.approx(0.5)
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert empty.agg(mean("x")).first()[0] is None
