@@ -10,7 +10,9 @@ from hoverline.functions.columns import (
     parse_iso_instant,
     planar_speed,
     resolved_flow,
+    sample_variance,
     sql_mean,
+    sql_sample_variance,
     utc_date,
     valid_height,
 )
@@ -18,4 +20,5 @@ from hoverline.functions.columns import (
 __all__ = [
     "csv_fields", "epoch_seconds", "flight_log_name", "is_number", "nan_to_null", "parse_iso_instant",
     "planar_speed", "resolved_flow", "utc_date", "valid_height", "mean", "sql_mean",
+    "sample_variance", "sql_sample_variance",
 ]

@@ -117,9 +117,7 @@ def mean(c: Column | str, scale: int = MEAN_SCALE) -> Column:
     """
     x = _col(c)
     unit = float(10 ** scale)
-    plain = ~F.isnan(x) & (F.abs(x) < F.lit(EXACT_LIMIT))
-    units = F.when(plain, F.floor(x * unit + F.lit(0.5)))
-    exact = F.when(units.cast("double") / unit == x, units)
+    exact = _whole_units(x, scale, EXACT_LIMIT)
     total = F.try_sum(exact)
     n = F.count(x)
     # A NaN never fits, so a NaN sends the mean to avg, which returns NaN.
@@ -129,6 +127,52 @@ def mean(c: Column | str, scale: int = MEAN_SCALE) -> Column:
             .otherwise(F.avg(x)))
 
 
+# Largest magnitude whose squared whole units still fit a long.
+EXACT_SQUARE_LIMIT = 1e6
+
+
+def _whole_units(x: Column, scale: int, limit: float) -> Column:
+    """``x`` in whole 10**-scale units when it is exactly such a decimal."""
+    unit = float(10 ** scale)
+    plain = ~F.isnan(x) & (F.abs(x) < F.lit(limit))
+    units = F.when(plain, F.floor(x * unit + F.lit(0.5)))
+    return F.when(units.cast("double") / unit == x, units)
+
+
+def sample_variance(c: Column | str, scale: int = MEAN_SCALE) -> Column:
+    """Sample variance of the non-null values (an aggregate), null below two.
+
+    When every value is exactly a decimal with ``scale`` places, the sums of
+    whole units and of their squares are exact integers and
+    ``n * sum(k^2) - sum(k)^2`` is formed without rounding, so the result does
+    not depend on row order. Otherwise it is ``var_samp``.
+    """
+    x = _col(c)
+    k = _whole_units(x, scale, EXACT_SQUARE_LIMIT)
+    n = F.count(x)
+    wide = "decimal(38,0)"
+    s1 = F.try_sum(k).cast(wide)
+    s2 = F.try_sum(k * k).cast(wide)
+    spread = F.try_subtract(F.try_multiply(s2, n.cast(wide)), F.try_multiply(s1, s1))
+    exact = (spread.cast("double") / (n.cast("double") * (n - 1).cast("double"))
+             / F.lit(float(10 ** (2 * scale))))
+    return (F.when(n < 2, F.lit(None).cast("double"))
+            .when((F.count(k) == n) & spread.isNotNull(), exact)
+            .otherwise(F.var_samp(x)))
+
+
+def sql_sample_variance(x: str, scale: int = MEAN_SCALE) -> str:
+    """The same sample variance in DuckDB SQL, for reference queries."""
+    dec = (f"CAST(CASE WHEN isnan({x}) OR abs({x}) >= {EXACT_SQUARE_LIMIT:.0f} THEN NULL "
+           f"ELSE {x} END AS DECIMAL(18,{scale}))")
+    k = f"CAST({dec} * {10 ** scale} AS BIGINT)"
+    return (f"CASE WHEN count({x}) < 2 THEN NULL "
+            f"WHEN count(*) FILTER (WHERE CAST({dec} AS DOUBLE) = {x}) = count({x}) "
+            f"THEN CAST(count({x})::HUGEINT * sum({k} * {k}) - sum({k})::HUGEINT * sum({k}) "
+            f"AS DOUBLE) / (count({x}) * (count({x}) - 1))::DOUBLE / {10 ** (2 * scale)}.0 "
+            f"ELSE var_samp({x}) END")
+
+
 def sql_mean(x: str, scale: int = MEAN_SCALE) -> str:
     """The same mean in DuckDB SQL, for reference queries."""
     dec = (f"CAST(CASE WHEN isnan({x}) OR abs({x}) >= {EXACT_LIMIT:.0f} THEN NULL ELSE {x} END "

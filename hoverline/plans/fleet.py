@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoverline.functions import is_number, mean, sql_mean, utc_date, valid_height
+from hoverline.functions import (
+    is_number,
+    mean,
+    sample_variance,
+    sql_mean,
+    sql_sample_variance,
+    utc_date,
+    valid_height,
+)
 from hoverline.operators.aggregates import window_averages
 from hoverline.operators.imputation import impute_states
 from hoverline.operators.landings import detect_landings, landing_marks, trim_after_landing
@@ -248,14 +256,14 @@ def poll_stats_by_drone(spark: SparkSession, data_dir: str) -> DataFrame:
         mean("speed_cms").alias("avg_speed_cms"),
         F.min("speed_cms").alias("min_speed_cms"),
         F.max("speed_cms").alias("max_speed_cms"),
-        F.var_samp("angle_yaw_deg").alias("yaw_variance_deg2"))
+        sample_variance("angle_yaw_deg").alias("yaw_variance_deg2"))
 
 
 POLL_STATS_BY_DRONE_SQL = f"""WITH {_FILLED}
 SELECT drone_id, count(*) AS polls_used, {sql_mean('height_cm')} AS avg_height_cm,
   min(height_cm) AS min_height_cm, max(height_cm) AS max_height_cm,
   {sql_mean('speed')} AS avg_speed_cms, min(speed) AS min_speed_cms, max(speed) AS max_speed_cms,
-  var_samp(angle_yaw_deg) AS yaw_variance_deg2
+  {sql_sample_variance('angle_yaw_deg')} AS yaw_variance_deg2
 FROM s WHERE height_cm IS NOT NULL AND NOT isnan(height_cm)
   AND angle_yaw_deg IS NOT NULL AND NOT isnan(angle_yaw_deg)
 GROUP BY drone_id"""

@@ -309,3 +309,27 @@ def test_mean_is_exact_and_order_independent(spark):
     assert fine.agg(mean("x")).first()[0] == pytest.approx(0.5)
     empty = spark.createDataFrame([(None,)], "x double")
     assert empty.agg(mean("x")).first()[0] is None
+
+
+def test_sample_variance_is_exact_for_decimal_readings(spark):
+    from hoverline.functions import sample_variance
+
+    rows = [(i % 4, x) for i, x in enumerate([179.0, -179.0, 0.5, 10.25, 33.125, -7.0])]
+    df = spark.createDataFrame(rows, "k int, x double")
+    want = statistics_variance([179.0, -179.0, 0.5, 10.25, 33.125, -7.0])
+    for parts in (1, 4):
+        assert df.repartition(parts, "k").agg(sample_variance("x")).first()[0] == want
+    one = spark.createDataFrame([(1.0,)], "x double")
+    assert one.agg(sample_variance("x")).first()[0] is None
+    irrational = spark.createDataFrame([(math.sqrt(2),), (math.pi,)], "x double")
+    assert irrational.agg(sample_variance("x")).first()[0] == pytest.approx(
+        statistics_variance([math.sqrt(2), math.pi]))
+
+
+def statistics_variance(values):
+    """Sample variance of exact fractions, rounded once."""
+    from fractions import Fraction
+
+    xs = [Fraction(v) for v in values]
+    m = sum(xs) / len(xs)
+    return float(sum((x - m) ** 2 for x in xs) / (len(xs) - 1))
