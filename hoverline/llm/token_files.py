@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoverline.llm.token_counts import tokenizer_file
-from hoverline.session import run_dir, ship_package
+from hoverline.session import materialize, run_dir, ship_package
 from hoverline.sources.tables import load
 
 BLOCK = 128
@@ -202,7 +202,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     heads = files.select("path", number(5, 4).alias("partition"), number(9, 4).alias("number"),
                          number(13, 8).alias("tokens"))
     before = Window.orderBy("partition", "number").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = heads.select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
+    # One row per file, stored so that Spark knows its size and need not shuffle the ids to meet it.
+    firsts = materialize(heads.select(
+        "path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first")), "token-file-starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
