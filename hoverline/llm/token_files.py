@@ -13,6 +13,7 @@ little-endian order, the packed blocks, and a line feed.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -31,6 +32,9 @@ FITTING = 0.9
 END_ID = 1
 #: A file is closed at the first document end after this many tokens.
 FILE_TOKENS = 4_000_000
+#: A word of letters and digits before the marks that close it. An apostrophe may
+#: start a piece of its own, so it is left to the tokenizer.
+CLOSED_WORD = re.compile(r"([^!-/:-@\[-`{-~]+)([!-&(-/:-@\[-`{-~]+)")
 #: Encoded words kept by a worker; beyond that it starts anew.
 MAX_KEPT = 1_000_000
 
@@ -137,7 +141,14 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.encoded(word.decode())
+        text = word.decode()
+        closed = CLOSED_WORD.fullmatch(text)
+        if closed and closed[1].lower()[-1].isalnum():
+            ids = self[closed[1].encode()] + self[closed[2].encode()]
+        elif word.isalpha():  # ASCII letters are one pre-token as they stand
+            ids = np.array([token.id for token in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
+        else:
+            ids = self.encoded(text)
         if len(self) >= MAX_KEPT:
             self.clear()
         self[word] = ids
@@ -150,6 +161,17 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, lowered.split()))
 
 
+_WORDS: dict[int, WordIds] = {}
+
+
+def worker_words(definition: str) -> WordIds:
+    """The words that this worker has encoded so far, over all its tasks."""
+    key = hash(definition)
+    if key not in _WORDS:
+        _WORDS[key] = WordIds(definition)
+    return _WORDS[key]
+
+
 def write_token_files(docs: DataFrame, definition: str, folder: str) -> None:
     """Write the documents' token ids in ascending ``doc_id`` order to a new folder.
 
@@ -163,7 +185,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str) -> None:
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, partition, number = WordIds(shared.value), TaskContext.get().partitionId(), 0
+        words, partition, number = worker_words(shared.value), TaskContext.get().partitionId(), 0
         held, doc_ids, sizes, total = [], [], [], 0
         for batch in _with_end(batches):
             rows = [] if batch is None else zip(
