@@ -16,6 +16,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -50,17 +51,28 @@ def arrays(n_docs: int, n_blocks: int, n_exceptions: int) -> list[tuple[str, int
             ("<u8", n_exceptions), ("<u4", n_exceptions)]  # place, high bits
 
 
+def _lane(width: int) -> int:
+    """Bits of the machine type that holds a packed value."""
+    return 16 if width <= 16 else 32
+
+
 def _repack(values: np.ndarray, width: int) -> np.ndarray:
-    """Rows of 32-bit values to rows of ``width``-bit values, as bytes."""
-    bits = np.unpackbits(values.view(np.uint8), axis=1, bitorder="little")
-    return np.packbits(bits.reshape(-1, BLOCK, 32)[:, :, :width].reshape(len(values), -1),
-                       axis=1, bitorder="little")
+    """The low ``width`` bits of each value in rows of a block, as bytes."""
+    lane = _lane(width)
+    lanes = values.astype(f"<u{lane // 8}").view(np.uint8)
+    if width == lane:
+        return lanes
+    bits = np.unpackbits(lanes, axis=1, bitorder="little").reshape(-1, BLOCK, lane)
+    return np.packbits(bits[:, :, :width].reshape(len(values), -1), axis=1, bitorder="little")
 
 
 def _unpack(packed: np.ndarray, width: int) -> np.ndarray:
-    bits = np.zeros((len(packed), BLOCK, 32), np.uint8)
-    bits[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(-1, BLOCK, width)
-    return np.packbits(bits.reshape(len(packed), -1), axis=1, bitorder="little").view("<u4")
+    lane = _lane(width)
+    if width < lane:
+        bits = np.zeros((len(packed), BLOCK, lane), np.uint8)
+        bits[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(-1, BLOCK, width)
+        packed = np.packbits(bits.reshape(len(packed), -1), axis=1, bitorder="little")
+    return packed.view(f"<u{lane // 8}")
 
 
 def _by_width(widths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -80,7 +92,9 @@ def pack_file(partition: int, number: int, ids: np.ndarray, doc_ids: list, sizes
     rank = int(FITTING * (BLOCK - 1))
     fitting = np.partition(values, rank, axis=1)[:, rank]
     widths = np.ceil(np.log2(fitting.astype(float) + 1)).astype(np.uint8)
-    high = (values.astype(np.uint64) >> widths.astype(np.uint64)[:, None]).ravel()
+    high = values >> np.minimum(widths, 31).astype(np.uint32)[:, None]
+    high[widths == 32] = 0
+    high = high.ravel()
     places = np.flatnonzero(high)
     lengths = widths.astype(np.uint64) * (BLOCK // 8)
     starts = np.cumsum(lengths) - lengths
@@ -158,7 +172,8 @@ class WordIds(dict):
         lowered = text.encode().lower()
         if any(special in lowered for special in self.special):
             return self.encoded(text)
-        return b"".join(map(self.__getitem__, lowered.split()))
+        words = lowered.split()
+        return b"".join(itemgetter(*words)(self)) if len(words) > 1 else b"".join(self[w] for w in words)
 
 
 _WORDS: dict[int, WordIds] = {}
