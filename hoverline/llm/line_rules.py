@@ -124,7 +124,10 @@ def with_line_rules(docs: DataFrame, text: str = "text") -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns and texts unchanged."""
     judged = with_line_rules(docs.withColumn("__row", F.struct("*")).select("text", "__row"))
-    return judged.where("line_rules.kept").select("__row.*")
+    # The verdict passes through a one-element explode; a plain filter would be pushed below the
+    # projections and carry a copy of all their expressions for every use.
+    verdict = F.explode(F.array(F.struct(F.col("line_rules.kept").alias("kept"), "__row"))).alias("one")
+    return judged.select(verdict).where("one.kept").select("one.__row.*")
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
