@@ -9,6 +9,7 @@ from hoverline.functions.columns import (
     nan_to_null,
     parse_iso_instant,
     planar_speed,
+    read_number,
     resolved_flow,
     sample_variance,
     sql_mean,
@@ -19,6 +20,6 @@ from hoverline.functions.columns import (
 
 __all__ = [
     "csv_fields", "epoch_seconds", "flight_log_name", "is_number", "nan_to_null", "parse_iso_instant",
-    "planar_speed", "resolved_flow", "utc_date", "valid_height", "mean", "sql_mean",
+    "planar_speed", "read_number", "resolved_flow", "utc_date", "valid_height", "mean", "sql_mean",
     "sample_variance", "sql_sample_variance",
 ]

@@ -18,8 +18,8 @@ MICROS_PER_DAY = 86_400_000_000
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}(:?\d{2})?)?$"
 ISO_OFFSET_PATTERN = r"[+-]\d{2}(:?\d{2})?$"
 
-# A comma outside double quotes: the field separator of a CSV line.
-CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the CSV field after it; commas between double quotes belong to the field.
+CSV_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -37,6 +37,12 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(_col(c).cast("double"), F.lit(None).cast("double"))
 
 
+def read_number(text: Column | str) -> Column:
+    """Text as a double; null when it is not a decimal number, such as ``12d`` or ``0x1p3``."""
+    t = _col(text).cast("string")
+    return F.when(~t.rlike(r"[0-9.][dDfF]\s*$|[xX]"), t.try_cast("double"))
+
+
 def valid_height(c: Column | str = "height_cm") -> Column:
     """True for a real height reading: a number that is not an error code."""
     c = _col(c)
@@ -80,10 +86,10 @@ def csv_fields(line: Column | str) -> Column:
     """Split one CSV line into its fields; double quotes enclose commas.
 
     Enclosing quotes are removed and doubled quotes inside them are unescaped.
-    Lines without any quote (almost all of them) take a plain split.
+    Lines without any quote take a plain split.
     """
     line = _col(line)
-    parts = F.split(line, CSV_SEPARATOR, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
@@ -99,86 +105,21 @@ def flight_log_name(started_at: Column | str) -> Column:
     return F.concat(F.lit("flight_"), F.date_format(_col(started_at), "yyyyMMdd_HHmmss"))
 
 
-# Decimal places of the exact sums behind means: readings such as heights,
-# angles and battery levels are written with at most this many.
-MEAN_SCALE = 3
-
-# Largest magnitude summed exactly; larger values use the double mean.
-EXACT_LIMIT = 1e12
+def mean(c: Column | str) -> Column:
+    """Mean of the non-null values (an aggregate)."""
+    return F.avg(_col(c))
 
 
-def mean(c: Column | str, scale: int = MEAN_SCALE) -> Column:
-    """Mean of the non-null values (an aggregate), independent of row order.
-
-    When every value is exactly a decimal with ``scale`` places, the values
-    are summed as whole numbers of 10**-scale units, which is exact, so the
-    result does not depend on how rows are partitioned or merged. Otherwise it
-    is the ordinary double mean. A NaN makes the mean NaN; no values give null.
-    """
-    x = _col(c)
-    unit = float(10 ** scale)
-    exact = _whole_units(x, scale, EXACT_LIMIT)
-    total = F.try_sum(exact)
-    n = F.count(x)
-    # A NaN never fits, so a NaN sends the mean to avg, which returns NaN.
-    return (F.when(n == 0, F.lit(None).cast("double"))
-            .when((F.count(exact) == n) & total.isNotNull(),
-                  total.cast("double") / unit / n)
-            .otherwise(F.avg(x)))
-
+def sample_variance(c: Column | str) -> Column:
+    """Sample variance of the non-null values (an aggregate), null below two."""
+    return F.var_samp(_col(c))
 
-# Largest magnitude whose squared whole units still fit a long.
-EXACT_SQUARE_LIMIT = 1e6
 
-
-def _whole_units(x: Column, scale: int, limit: float) -> Column:
-    """``x`` in whole 10**-scale units when it is exactly such a decimal."""
-    unit = float(10 ** scale)
-    plain = ~F.isnan(x) & (F.abs(x) < F.lit(limit))
-    units = F.when(plain, F.floor(x * unit + F.lit(0.5)))
-    return F.when(units.cast("double") / unit == x, units)
-
-
-def sample_variance(c: Column | str, scale: int = MEAN_SCALE) -> Column:
-    """Sample variance of the non-null values (an aggregate), null below two.
-
-    When every value is exactly a decimal with ``scale`` places, the sums of
-    whole units and of their squares are exact integers and
-    ``n * sum(k^2) - sum(k)^2`` is formed without rounding, so the result does
-    not depend on row order. Otherwise it is ``var_samp``.
-    """
-    x = _col(c)
-    k = _whole_units(x, scale, EXACT_SQUARE_LIMIT)
-    n = F.count(x)
-    wide = "decimal(38,0)"
-    s1 = F.try_sum(k).cast(wide)
-    s2 = F.try_sum(k * k).cast(wide)
-    spread = F.try_subtract(F.try_multiply(s2, n.cast(wide)), F.try_multiply(s1, s1))
-    exact = (spread.cast("double") / (n.cast("double") * (n - 1).cast("double"))
-             / F.lit(float(10 ** (2 * scale))))
-    return (F.when(n < 2, F.lit(None).cast("double"))
-            .when((F.count(k) == n) & spread.isNotNull(), exact)
-            .otherwise(F.var_samp(x)))
-
-
-def sql_sample_variance(x: str, scale: int = MEAN_SCALE) -> str:
+def sql_sample_variance(x: str) -> str:
     """The same sample variance in DuckDB SQL, for reference queries."""
-    dec = (f"CAST(CASE WHEN isnan({x}) OR abs({x}) >= {EXACT_SQUARE_LIMIT:.0f} THEN NULL "
-           f"ELSE {x} END AS DECIMAL(18,{scale}))")
-    k = f"CAST({dec} * {10 ** scale} AS BIGINT)"
-    return (f"CASE WHEN count({x}) < 2 THEN NULL "
-            f"WHEN count(*) FILTER (WHERE CAST({dec} AS DOUBLE) = {x}) = count({x}) "
-            f"THEN CAST(count({x})::HUGEINT * sum({k} * {k}) - sum({k})::HUGEINT * sum({k}) "
-            f"AS DOUBLE) / (count({x}) * (count({x}) - 1))::DOUBLE / {10 ** (2 * scale)}.0 "
-            f"ELSE var_samp({x}) END")
+    return f"var_samp({x})"
 
 
-def sql_mean(x: str, scale: int = MEAN_SCALE) -> str:
+def sql_mean(x: str) -> str:
     """The same mean in DuckDB SQL, for reference queries."""
-    dec = (f"CAST(CASE WHEN isnan({x}) OR abs({x}) >= {EXACT_LIMIT:.0f} THEN NULL ELSE {x} END "
-           f"AS DECIMAL(18,{scale}))")
-    return (f"CASE WHEN count({x}) = 0 THEN NULL "
-            f"WHEN count(*) FILTER (WHERE isnan({x})) > 0 THEN 'NaN'::DOUBLE "
-            f"WHEN count(*) FILTER (WHERE CAST({dec} AS DOUBLE) = {x}) = count({x}) "
-            f"THEN CAST(sum({dec}) AS DOUBLE) / count({x}) "
-            f"ELSE avg({x}) END")
+    return f"avg({x})"

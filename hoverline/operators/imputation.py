@@ -49,7 +49,7 @@ def with_state_features(polls: DataFrame, label: str = "label") -> DataFrame:
     """Add the features of every poll; ``label`` holds the known state or null.
 
     Needs ``flight_id``, ``mono_s``, ``height_cm``, ``speed_cms`` and the
-    chunk partitioning of the flight's polls.
+    partitioning of the polls by flight.
     """
     spanned = with_key_extent(with_neighbour_values(polls, label), "flight_id", "mono_s")
     start = F.col("_start")

@@ -5,11 +5,7 @@ poll ends it. The landing is the earliest poll that is not the first of its run
 and comes at least ``hold_s`` after the run's first poll, comparing times in
 whole milliseconds so floating-point error cannot move the boundary.
 
-Polls are scanned per flight with windows that share one sort. For flights
-split into chunks (see :mod:`hoverline.operators.ordered`) a run may begin in
-an earlier chunk: each chunk's summary records whether its last poll is at
-rest and where its trailing run started, and an ordered scan over those
-summaries hands every chunk the run still open when it begins.
+Polls are scanned per flight with windows that share one sort.
 """
 
 from __future__ import annotations
@@ -17,14 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoverline.operators.ordered import (
-    CHUNK,
-    chunk_order,
-    in_chunk,
-    is_chunked,
-    upto,
-    with_chunk_summary,
-)
+from hoverline.operators.ordered import in_order, upto
 from hoverline.operators.polls import at_rest
 
 
@@ -32,29 +21,6 @@ def _lit(value: Column | float) -> Column:
     return value if isinstance(value, Column) else F.lit(float(value))
 
 
-def _open_runs(summary: DataFrame) -> DataFrame:
-    """Per chunk: ``_prev_last_rest`` and ``_carry_in``, the start of the run
-    open when the chunk begins (null when none is open)."""
-    ordered = chunk_order("flight_id")
-    prev_last_rest = F.coalesce(F.lag("_last_rest").over(ordered), F.lit(False))
-    step1 = (summary
-             .withColumn("_prev_last_rest", prev_last_rest)
-             .withColumn("_reset", ~F.col("_last_rest")))
-    trailing_start = (F.when(~F.col("_last_rest"), F.lit(None))
-                      .when(F.col("_t").isNotNull(), F.col("_t"))
-                      .when(F.col("_first_rest") & ~F.col("_prev_last_rest"),
-                            F.col("_first_mono")))
-    step2 = (step1
-             .withColumn("_start_here", trailing_start)
-             .withColumn("_grp", F.sum(F.col("_reset").cast("int")).over(upto(ordered))))
-    in_group = Window.partitionBy("flight_id", "_grp").orderBy(CHUNK)
-    open_at_end = F.when(F.col("_reset"), F.lit(None)).otherwise(
-        F.last("_start_here", ignorenulls=True).over(upto(in_group)))
-    return (step2
-            .withColumn("_open_at_end", open_at_end)
-            .withColumn("_carry_in", F.lag("_open_at_end").over(ordered)))
-
-
 def landing_marks(polls: DataFrame, max_height: Column | float = 5.0,
                   max_speed: Column | float = 5.0, hold_s: Column | float = 3.0) -> DataFrame:
     """Add ``at_rest``, ``is_landing`` and the flight's ``landing_seq``.
@@ -64,44 +30,21 @@ def landing_marks(polls: DataFrame, max_height: Column | float = 5.0,
     columns, so each run can use its own settings. ``landing_seq`` is null for
     a flight that never lands.
     """
-    w = in_chunk(polls, "flight_id", "mono_s")
+    w = in_order()
     rest = at_rest(F.col("height_cm"), F.col("speed_cms"), _lit(max_height), _lit(max_speed))
-    local = (polls
-             .withColumn("at_rest", rest)
-             .withColumn("_prev_rest_local", F.lag("at_rest").over(w)))
-    if is_chunked(polls):
-        local_start = F.col("at_rest") & ~F.col("_prev_rest_local")
-        carried = with_chunk_summary(
-            local, "flight_id",
-            [F.min_by("at_rest", "mono_s").alias("_first_rest"),
-             F.max_by("at_rest", "mono_s").alias("_last_rest"),
-             F.min("mono_s").alias("_first_mono"),
-             F.max(F.when(local_start, F.col("mono_s"))).alias("_t")],
-            _open_runs, ["_prev_last_rest", "_carry_in"])
-    else:
-        carried = (local.withColumn("_prev_last_rest", F.lit(False))
-                   .withColumn("_carry_in", F.lit(None).cast("double")))
-    prev_rest = F.coalesce(F.col("_prev_rest_local"), F.col("_prev_last_rest"))
-    starts = F.col("at_rest") & ~prev_rest
-    marked = carried.withColumn("_starts_run", starts)
-    run_start = F.coalesce(
-        F.last(F.when(F.col("_starts_run"), F.col("mono_s")), ignorenulls=True).over(upto(w)),
-        F.col("_carry_in"))
+    starts = F.col("at_rest") & ~F.coalesce(F.lag("at_rest").over(w), F.lit(False))
+    run_start = F.last(F.when(F.col("_starts_run"), F.col("mono_s")), ignorenulls=True).over(upto(w))
     held_ms = F.round(F.col("mono_s") * 1000) - F.round(F.col("_run_start") * 1000)
     landing = (F.col("at_rest") & ~F.col("_starts_run")
                & (held_ms >= F.round(_lit(hold_s) * 1000)))
-    flagged = (marked
-               .withColumn("_run_start", run_start)
-               .withColumn("is_landing", F.coalesce(landing, F.lit(False)))
-               .drop("_prev_rest_local", "_prev_last_rest", "_carry_in", "_starts_run",
-                     "_run_start"))
     first_landing = F.min(F.when(F.col("is_landing"), F.col("seq")))
-    if not is_chunked(polls):
-        return flagged.withColumn("landing_seq",
-                                  first_landing.over(Window.partitionBy("flight_id")))
-    return with_chunk_summary(
-        flagged, "flight_id", [first_landing.alias("_chunk_landing")],
-        {"landing_seq": F.min("_chunk_landing").over(Window.partitionBy("flight_id"))})
+    return (polls
+            .withColumn("at_rest", rest)
+            .withColumn("_starts_run", starts)
+            .withColumn("_run_start", run_start)
+            .withColumn("is_landing", F.coalesce(landing, F.lit(False)))
+            .withColumn("landing_seq", first_landing.over(Window.partitionBy("flight_id")))
+            .drop("_starts_run", "_run_start"))
 
 
 def detect_landings(marked: DataFrame) -> DataFrame:

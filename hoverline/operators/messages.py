@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from hoverline.functions import nan_to_null
 from hoverline.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA
 
-# The JSON text ends with the object's closing brace (trailing blanks allowed).
-_ENDS_AS_OBJECT = r"\}\s*$"
+# Seconds that Spark's timestamp type, 64-bit microseconds, can hold.
+_MAX_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -27,6 +27,16 @@ def _quoted(text: Column, field: str) -> Column:
     return text.rlike(f'"{field}"\\s*:\\s*"')
 
 
+def _as_pair(text: Column, kind: str) -> Column:
+    """The text parsed as the first of two array elements.
+
+    The parser stops at the end of a value and ignores what follows. In an array
+    anything behind the object is an error or a third element instead, so exactly
+    two elements mean that the text is one complete JSON value.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{kind}>")
+
+
 def with_decoded_fields(df: DataFrame, text: str = "_text") -> DataFrame:
     """Add the six message fields decoded from the JSON in column ``text``.
 
@@ -39,27 +49,30 @@ def with_decoded_fields(df: DataFrame, text: str = "_text") -> DataFrame:
     optimizer never re-parses the text inside a pushed-down filter.
     """
     t = F.col(text)
-    parsed = (df
-              .withColumn("_parsed", F.explode(F.array(F.from_json(t, MESSAGE_SCHEMA))))
-              .withColumn("_complete", t.rlike(_ENDS_AS_OBJECT)))
+    parsed = df.withColumn("_parsed", F.explode(F.array(_as_pair(t, MESSAGE_SCHEMA.simpleString()))))
     fields = {}
     for name in MESSAGE_FIELDS:
-        raw = F.col("_parsed").getField(name)
-        value = F.when(F.isnan(raw) & _quoted(t, name), F.lit(None)).otherwise(raw)
-        fields[name] = F.when(F.col("_complete"), value).cast("double")
-    return parsed.withColumns(fields).drop("_parsed", "_complete")
+        raw = F.get("_parsed", 0).getField(name)
+        value = F.when((F.isnan(raw) | (F.abs(raw) == float("inf"))) & _quoted(t, name),
+                       F.lit(None)).otherwise(raw)
+        fields[name] = F.when(F.size("_parsed") == 2, value).cast("double")
+    return parsed.withColumns(fields).drop("_parsed")
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object."""
-    as_map = F.from_json(text, "map<string,string>")
-    return F.coalesce(as_map.isNotNull() & text.rlike(_ENDS_AS_OBJECT), F.lit(False))
+    pair = _as_pair(text, "map<string,string>")
+    return F.coalesce((F.size(pair) == 2) & F.get(pair, 0).isNotNull(), F.lit(False))
 
 
 def event_time(timestamp: Column | str = "timestamp") -> Column:
-    """Epoch seconds truncated toward zero to a whole second, as an instant."""
+    """Epoch seconds truncated toward zero to a whole second, as an instant.
+
+    Null when the timestamp type cannot hold it, such as microseconds sent as seconds.
+    """
     ts = F.col(timestamp) if isinstance(timestamp, str) else timestamp
-    return F.timestamp_seconds(ts.try_cast("bigint"))
+    seconds = ts.try_cast("bigint")
+    return F.timestamp_seconds(F.when(seconds.between(-_MAX_SECONDS, _MAX_SECONDS), seconds))
 
 
 def serial_text(key: Column | str = "key") -> Column:

@@ -1,182 +1,45 @@
-"""Ordered scans over a key (a flight) that may be arbitrarily large.
+"""Ordered scans over the polls of each flight.
 
-Rules such as "number the polls of a flight in time order" or "the previous
-poll of the flight" are windows partitioned by the key. That puts every row of
-one key in one task, which is right while keys are bounded and wrong for a key
-holding a large share of all rows; adaptive execution splits skewed joins but
-not skewed windows. So the layout is chosen from a measured size, like a
-broadcast behind a size check:
-
-* When the largest key has at most :data:`MAX_ROWS_PER_KEY` rows, rows are
-  hash-partitioned by the key once and every rule is a plain window.
-* Otherwise rows are partitioned by (key, chunk), where the chunk is a
-  non-decreasing function of the ordering column (a time bucket), so one key
-  spreads over many tasks. Each rule is computed inside its chunk and then
-  corrected with a per-chunk summary: one row per (key, chunk), small enough
-  to order per key, joined back on (key, chunk).
-
-Both layouts give identical results; the chunked one is selected by the
-presence of the ``_chunk`` column.
+A flight ends with its battery, so one task can always order one flight: rows
+are hash-partitioned by flight once and every rule is a window that reuses that
+partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK = "_chunk"
-
-# Largest number of rows of one key that a single task orders comfortably.
-MAX_ROWS_PER_KEY = 2_000_000
-
-# Default chunk width in seconds of ``mono_s``: at the highest sample rate a
-# chunk holds a few thousand polls.
-CHUNK_SECONDS = 600.0
-
-# Default chunk width in sample ticks, for rules that group polls by tick.
-CHUNK_TICKS = 1200
-
-
-def time_chunk(order: str = "mono_s", width: float | None = None) -> Column:
-    """Chunk number of an ordering value: buckets of ``width`` (default
-    :data:`CHUNK_SECONDS`)."""
-    return F.floor(F.col(order) / F.lit(float(width or CHUNK_SECONDS)))
-
-
-def largest_key(df: DataFrame, key: str) -> int:
-    """Rows in the largest group of ``key`` (reads only the key column)."""
-    biggest = df.groupBy(key).count().agg(F.max("count")).first()[0]
-    return int(biggest or 0)
-
-
-def is_chunked(df: DataFrame) -> bool:
-    return CHUNK in df.columns
-
 
-def partition_for_scans(df: DataFrame, key: str = "flight_id",
-                        chunk: Column | None = None) -> DataFrame:
-    """Partition rows for ordered scans per ``key``, chunking only hot keys."""
-    if largest_key(df, key) > MAX_ROWS_PER_KEY:
-        return df.withColumn(CHUNK, chunk if chunk is not None else time_chunk()) \
-            .repartition(key, CHUNK)
-    return df.repartition(key)
-
-
-def scan_keys(df: DataFrame, key: str = "flight_id") -> list[str]:
-    """The partition keys of an ordered scan: the key, plus the chunk if chunked."""
-    return [key, CHUNK] if is_chunked(df) else [key]
-
-
-def in_chunk(df: DataFrame, key: str = "flight_id", order: str = "mono_s") -> Window:
-    """Order of rows within their key (and chunk, when chunked)."""
-    return Window.partitionBy(*scan_keys(df, key)).orderBy(order)
+def in_order(key: str = "flight_id", order: str = "mono_s") -> Window:
+    """Order of rows within their key."""
+    return Window.partitionBy(key).orderBy(order)
 
 
 def upto(window: Window) -> Window:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def chunk_order(key: str = "flight_id") -> Window:
-    """Per-key order of chunk summaries."""
-    return Window.partitionBy(key).orderBy(CHUNK)
-
-
-def with_chunk_summary(df: DataFrame, key: str, aggs: list[Column],
-                       derived: dict[str, Column] | Callable[[DataFrame], DataFrame],
-                       keep: list[str] | None = None) -> DataFrame:
-    """Aggregate per (key, chunk), derive columns with windows over the
-    summaries, and join the derived columns back onto every row.
-
-    ``derived`` maps new columns to expressions over the summary, or is a
-    function adding them in steps; ``keep`` then names the ones to join back.
-    """
-    summary = df.groupBy(key, CHUNK).agg(*aggs)
-    if callable(derived):
-        summary = derived(summary)
-        names = list(keep or [])
-    else:
-        summary = summary.withColumns(derived)
-        names = list(derived)
-    return df.join(summary.select(key, CHUNK, *names), [key, CHUNK], "left")
-
-
 def with_positions(df: DataFrame, key: str = "flight_id", order: str = "mono_s") -> DataFrame:
-    """Add ``seq`` (0-based), ``_prev`` (previous ``order`` value of the key)
-    and ``_first`` (smallest ``order`` value of the key)."""
-    w = in_chunk(df, key, order)
-    if not is_chunked(df):
-        return (df
-                .withColumn("seq", (F.row_number().over(w) - 1).cast("bigint"))
-                .withColumn("_prev", F.lag(order).over(w))
-                .withColumn("_first", F.min(order).over(Window.partitionBy(key))))
-    local = (df
-             .withColumn("_local", F.row_number().over(w))
-             .withColumn("_prev_local", F.lag(order).over(w)))
-    ordered = chunk_order(key)
-    joined = with_chunk_summary(
-        local, key,
-        [F.count(F.lit(1)).alias("_n"), F.min(order).alias("_cmin"),
-         F.max(order).alias("_cmax")],
-        {"_offset": F.coalesce(F.sum("_n").over(
-            ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-         "_prev_chunk": F.lag("_cmax").over(ordered),
-         "_first": F.min("_cmin").over(Window.partitionBy(key))})
-    return (joined
-            .withColumn("seq", (F.col("_offset") + F.col("_local") - 1).cast("bigint"))
-            .withColumn("_prev", F.coalesce(F.col("_prev_local"), F.col("_prev_chunk")))
-            .drop("_local", "_prev_local", "_offset", "_prev_chunk"))
+    """Add ``seq`` (0-based) and ``_prev`` (previous ``order`` value of the key)."""
+    w = in_order(key, order)
+    return (df
+            .withColumn("seq", (F.row_number().over(w) - 1).cast("bigint"))
+            .withColumn("_prev", F.lag(order).over(w)))
 
 
 def with_key_extent(df: DataFrame, key: str, order: str) -> DataFrame:
     """Add ``_start`` and ``_end``: smallest and largest ``order`` of the key."""
     whole = Window.partitionBy(key)
-    if not is_chunked(df):
-        return (df.withColumn("_start", F.min(order).over(whole))
-                .withColumn("_end", F.max(order).over(whole)))
-    return with_chunk_summary(
-        df, key, [F.min(order).alias("_cmin"), F.max(order).alias("_cmax")],
-        {"_start": F.min("_cmin").over(whole), "_end": F.max("_cmax").over(whole)})
+    return (df.withColumn("_start", F.min(order).over(whole))
+            .withColumn("_end", F.max(order).over(whole)))
 
 
 def with_neighbour_values(df: DataFrame, value: str, key: str = "flight_id",
                           order: str = "mono_s") -> DataFrame:
     """Add ``_before`` and ``_after``: the nearest non-null ``value`` strictly
     before and after each row of its key."""
-    w = in_chunk(df, key, order)
+    w = in_order(key, order)
     before = F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     after = F.first(value, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
-    if not is_chunked(df):
-        return df.withColumn("_before", before).withColumn("_after", after)
-    local = df.withColumn("_before_local", before).withColumn("_after_local", after)
-    ordered = chunk_order(key)
-    joined = with_chunk_summary(
-        local, key,
-        [F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
-         .alias("_clast"),
-         F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
-         .alias("_cfirst")],
-        {"_before_chunk": F.last("_clast", ignorenulls=True).over(
-            ordered.rowsBetween(Window.unboundedPreceding, -1)),
-         "_after_chunk": F.first("_cfirst", ignorenulls=True).over(
-            ordered.rowsBetween(1, Window.unboundedFollowing))})
-    return (joined
-            .withColumn("_before", F.coalesce("_before_local", "_before_chunk"))
-            .withColumn("_after", F.coalesce("_after_local", "_after_chunk"))
-            .drop("_before_local", "_after_local", "_before_chunk", "_after_chunk"))
-
-
-def attach_per_key(df: DataFrame, table: DataFrame, key: str = "flight_id",
-                   how: str = "inner") -> DataFrame:
-    """Join a per-key table (such as run settings) onto rows partitioned for scans.
-
-    When chunked, the table is joined to the distinct (key, chunk) pairs first,
-    a small join, and the result is joined back on (key, chunk), so the rows
-    keep their partitioning instead of being shuffled by ``key`` again.
-    """
-    if not is_chunked(df):
-        return df.join(table, key, how)
-    chunks = df.select(key, CHUNK).distinct()
-    per_chunk = chunks.join(table, key, how)
-    return df.join(per_chunk, [key, CHUNK], how)
+    return df.withColumn("_before", before).withColumn("_after", after)

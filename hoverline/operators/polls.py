@@ -2,28 +2,18 @@
 
 Polls are repeated now and then (exact copies share ``flight_id`` and
 ``mono_s``), so every operator starts from :func:`distinct_polls`. Operators
-that order a flight's polls hash-partition them once, by flight, or by
-(flight, time chunk) when a flight is too large for one task (see
+that order a flight's polls hash-partition them once, by flight (see
 :mod:`hoverline.operators.ordered`); deduplication and every per-flight window
 reuse that partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoverline.functions import is_number, planar_speed, resolved_flow
-from hoverline.operators import ordered
-from hoverline.operators.ordered import (
-    in_chunk,
-    is_chunked,
-    partition_for_scans,
-    scan_keys,
-    with_key_extent,
-    with_positions,
-)
+from hoverline.operators.ordered import in_order, with_key_extent, with_positions
 
 POLL_KEY = ["flight_id", "mono_s"]
 
@@ -33,20 +23,9 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(POLL_KEY)
 
 
-def distinct_polls_by_flight(polls: DataFrame, chunk: Column | None = None) -> DataFrame:
-    """Distinct polls partitioned for per-flight ordered work.
-
-    ``chunk`` (used only for flights too large for one task) must not decrease
-    as ``mono_s`` grows; by default it is a time bucket of ``mono_s``. In the
-    chunked layout the rules read the polls several times (rows and per-chunk
-    summaries), so the partitioned polls are persisted once, keeping their
-    partitioning, instead of being scanned and shuffled for every pass.
-    """
-    partitioned = partition_for_scans(polls, "flight_id", chunk)
-    distinct = partitioned.dropDuplicates(scan_keys(partitioned) + ["mono_s"])
-    if is_chunked(distinct):
-        return distinct.persist(StorageLevel.MEMORY_AND_DISK)
-    return distinct
+def distinct_polls_by_flight(polls: DataFrame) -> DataFrame:
+    """Distinct polls hash-partitioned by flight for per-flight ordered work."""
+    return distinct_polls(polls.repartition("flight_id"))
 
 
 def fill_readings(polls: DataFrame) -> DataFrame:
@@ -90,10 +69,7 @@ def with_elapsed(polls: DataFrame) -> DataFrame:
 
 def with_seq(polls: DataFrame) -> DataFrame:
     """Add ``seq``, the 0-based position of each poll in its flight by ``mono_s``."""
-    if is_chunked(polls):
-        return with_positions(polls).drop("_prev", "_first")
-    w = in_chunk(polls, "flight_id", "mono_s")
-    return polls.withColumn("seq", (F.row_number().over(w) - 1).cast("bigint"))
+    return polls.withColumn("seq", (F.row_number().over(in_order()) - 1).cast("bigint"))
 
 
 def cap_duration(polls: DataFrame, run_for_s: Column | str = "run_for_s") -> DataFrame:
@@ -120,25 +96,18 @@ def tick_of(hz: Column | float) -> Column:
     return F.floor(F.col("mono_s") * rate + F.lit(0.5))
 
 
-def tick_chunk(hz: Column | float, ticks: int | None = None) -> Column:
-    """A chunk of whole ticks (default :data:`~hoverline.operators.ordered.CHUNK_TICKS`),
-    so that no tick is split between chunks."""
-    return F.floor(tick_of(hz) / F.lit(int(ticks or ordered.CHUNK_TICKS)))
-
-
 def downsample(polls: DataFrame, hz: Column | float = 1.0) -> DataFrame:
     """Fixed-rate sampling: at most one poll per tick of ``1/hz`` seconds.
 
     ``tick = floor(mono_s * hz + 0.5)``; per flight and tick the poll nearest
     ``tick / hz`` is kept, ties going to the smaller ``mono_s``. Ticks without
-    a poll give no row. Adds ``tick``. Polls must be partitioned by chunks of
-    whole ticks (:func:`tick_chunk`) so a tick never spans two chunks.
+    a poll give no row. Adds ``tick``.
     """
     rate = hz if isinstance(hz, Column) else F.lit(float(hz))
     ticked = (polls
               .withColumn("tick", tick_of(rate))
               .withColumn("_dist", F.abs(F.col("mono_s") - F.col("tick") / rate)))
-    nearest = Window.partitionBy(*scan_keys(polls), "tick").orderBy("_dist", "mono_s")
+    nearest = Window.partitionBy("flight_id", "tick").orderBy("_dist", "mono_s")
     return (ticked
             .withColumn("_rank", F.row_number().over(nearest))
             .where(F.col("_rank") == 1)

@@ -62,18 +62,19 @@ def window_report(spark: SparkSession, dirs: Sequence[str]) -> DataFrame:
     logged and skipped. Null values are kept.
     """
     files = read_result_files(spark, dirs)
-    headers = [r[0] for r in files.select("_names").distinct().limit(1000).collect()]
-    if not headers:
+    if files.isEmpty():
         raise NoResultFiles(f"no part-*.csv result files in {list(dirs)}")
-    present = set().union(*[set(h) for h in headers])
+    known = ["start_time", *[name for name, _, _ in WINDOW_METRICS]]
+    named = files.select(F.explode("_names").alias("name")).where(F.col("name").isin(known))
+    present = {r.name for r in named.distinct().collect()}  # at most the known names
     if "start_time" not in present:
-        raise ValueError(f"column start_time not found; columns present: {sorted(present)}")
+        raise ValueError("no result file has a start_time column")
     metrics = []
     for name, _, label in WINDOW_METRICS:
         if name in present:
             metrics.append((name, label))
         else:
-            log.warning("column %s not found; skipping this series", name)
+            log.warning("no result file holds %s: the report goes without it", name)
 
     def cell(name: str):
         pos = F.array_position(F.col("_names"), name)

@@ -22,7 +22,7 @@ from hoverline.functions import (
 from hoverline.operators.aggregates import window_averages
 from hoverline.operators.imputation import impute_states
 from hoverline.operators.landings import detect_landings, landing_marks, trim_after_landing
-from hoverline.operators.ordered import attach_per_key, with_neighbour_values
+from hoverline.operators.ordered import with_neighbour_values
 from hoverline.operators.polls import (
     cap_capture,
     cap_duration,
@@ -32,7 +32,6 @@ from hoverline.operators.polls import (
     fill_readings,
     flag_at_rest,
     poll_gaps,
-    tick_chunk,
     with_elapsed,
     with_seq,
 )
@@ -58,7 +57,7 @@ def flight_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_polls_with_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`flight_polls` joined with each poll's run settings."""
     runs = _runs(spark, data_dir).drop("drone_id")
-    return attach_per_key(flight_polls(spark, data_dir), runs)
+    return flight_polls(spark, data_dir).join(runs, "flight_id")
 
 
 # Distinct polls in DuckDB: copies are equal in flight_id and mono_s.
@@ -180,7 +179,7 @@ SELECT flight_id, seq, mono_s FROM qr WHERE mono_s < capture_s OR seq < capture_
 
 def downsampled_1hz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight resampled to one poll per second, missed ticks left empty."""
-    polls = distinct_polls_by_flight(_polls(spark, data_dir), tick_chunk(1.0))
+    polls = distinct_polls_by_flight(_polls(spark, data_dir))
     return with_seq(downsample(polls, 1.0)).select("flight_id", F.col("tick").cast("bigint"), "seq", "mono_s")
 
 

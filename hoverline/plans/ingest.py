@@ -24,11 +24,10 @@ from hoverline.operators.polls import (
     every_nth,
     fill_readings,
     round_readings,
-    tick_chunk,
     with_seq,
 )
 from hoverline.plans.fleet import _DISTINCT, _FILLED, flight_polls_with_runs
-from hoverline.schemas import LOG_COLUMNS, MESSAGE_SOURCES
+from hoverline.schemas import LOG_COLUMNS, LOG_TEXT_COLUMNS, MESSAGE_SOURCES
 from hoverline.sources.sinks import archive_flight_logs, write_flight_logs, write_json_lines
 from hoverline.session import use_utc
 from hoverline.sources.tables import load
@@ -43,13 +42,12 @@ def iso_seconds(ts: str = "polled_at"):
 
 
 def run_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct polls with their run settings, partitioned by chunks of whole
-    sample ticks of the run's rate, with resolved flow and speed."""
+    """Distinct polls with their run settings, partitioned by flight, with
+    resolved flow and speed."""
     use_utc(spark)
     runs = load(spark, data_dir, "flight_runs").drop("drone_id")
     polls = load(spark, data_dir, "sensor_polls").join(runs, "flight_id")
-    chunked = distinct_polls_by_flight(polls, tick_chunk(F.col("sample_rate_hz")))
-    return fill_readings(chunked)
+    return fill_readings(distinct_polls_by_flight(polls))
 
 
 def logged_rows(polls_with_runs: DataFrame) -> DataFrame:
@@ -147,6 +145,9 @@ def status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     picked = every_nth(rows, F.col("print_every_n"))
     logged = as_log_rows(picked)
     line = F.to_json(F.struct(*[F.col(c) for c in LOG_COLUMNS]), {"ignoreNullFields": "false"})
+    # Spark quotes NaN and infinities; unquoted they read back as numbers.
+    numbers = "|".join(c for c in LOG_COLUMNS if c not in LOG_TEXT_COLUMNS)
+    line = F.regexp_replace(line, f'"({numbers})":"(NaN|-?Infinity)"', '"$1":$2')
     return logged.select("flight_id", "seq", line.alias("line"))
 
 

@@ -102,20 +102,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows out over all cores when a scan yields fewer tasks than cores.
-
-    For CPU-heavy per-row work, such as splitting whole flight-log files into
-    typed rows, on a table stored in a few row groups; the shuffle pays off
-    only when the per-row work costs more than moving the row. A table that
-    already scans as many tasks, and any streaming input, is returned
-    unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -50,22 +50,17 @@ def archive_flight_logs(readings: DataFrame, root: str, prefix_col: str = "uploa
     """
     archived = readings.where(F.col(prefix_col).isNotNull())
     prefixes = [r[0] for r in archived.select(prefix_col).distinct().collect()]
-    spark = readings.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for prefix in prefixes:
-            target = f"{root.rstrip('/')}/{prefix.strip('/')}"
-            (archived.where(F.col(prefix_col) == prefix)
-             .repartition("flight_id")
-             .sortWithinPartitions("flight_id", "seq")
-             .select("flight_id", *LOG_COLUMNS)
-             .write.mode("overwrite")
-             .partitionBy("flight_id")
-             .option("header", True)
-             .csv(target))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for prefix in prefixes:
+        target = f"{root.rstrip('/')}/{prefix.strip('/')}"
+        (archived.where(F.col(prefix_col) == prefix)
+         .repartition("flight_id")
+         .sortWithinPartitions("flight_id", "seq")
+         .select("flight_id", *LOG_COLUMNS)
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("flight_id")
+         .option("header", True)
+         .csv(target))
 
 
 def write_json_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:

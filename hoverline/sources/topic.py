@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +61,20 @@ def kafka_sink(servers: str, topic: str) -> Callable[[DataFrame], None]:
 
 
 def table_sink(path: str, topic: str) -> Callable[[DataFrame], None]:
-    """A sink appending records to a Parquet table laid out like a topic."""
+    """A sink appending records to a Parquet table laid out like a topic.
+
+    Every write opens new partitions after the existing ones, one per task, with
+    offsets from 0 in the order of the records.
+    """
     def write(records: DataFrame) -> None:
+        try:
+            last = records.sparkSession.read.parquet(path).agg(F.max("partition")).first()[0]
+        except AnalysisException:  # the table does not exist yet
+            last = None
         (records
          .withColumn("topic", F.lit(topic))
+         .withColumn("partition", F.spark_partition_id() + F.lit(0 if last is None else last + 1))
+         .withColumn("offset", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
          .withColumn("timestamp", F.current_timestamp())
          .write.mode("append").parquet(path))
     return write

@@ -9,7 +9,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hoverline.operators import ordered
 from hoverline.operators.landings import detect_landings, landing_marks
 from hoverline.operators.messages import decode_messages, message_payload, to_messages
 from hoverline.operators.polls import distinct_polls_by_flight, fill_readings, with_seq
@@ -50,11 +49,7 @@ def random_flights(rng, flights=25):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("chunked", [False, True])
-def test_landing_rule_matches_a_plain_loop(spark, monkeypatch, seed, chunked):
-    if chunked:
-        monkeypatch.setattr(ordered, "MAX_ROWS_PER_KEY", 0)
-        monkeypatch.setattr(ordered, "CHUNK_SECONDS", 2.5)
+def test_landing_rule_matches_a_plain_loop(spark, seed):
     flights = random_flights(random.Random(seed))
     rows = [(f, t, h, s, 0.0, None, None) for f, polls in flights.items() for t, h, s in polls]
     df = spark.createDataFrame(rows, POLL_SCHEMA)

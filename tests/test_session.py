@@ -20,14 +20,3 @@ def test_materialized_tables_are_read_back_whole(spark):
     assert stored.count() == 1000 and stored.agg({"n": "sum"}).first()[0] == 499500
     assert stored.inputFiles() and all(shared_dir(spark).split(":")[-1] in f
                                        for f in stored.inputFiles())
-
-
-def test_spread_only_widens_narrow_scans(spark):
-    from hoverline.session import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
