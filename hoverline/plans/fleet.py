@@ -596,3 +596,25 @@ r AS (SELECT flight_id, b, b - last_value(b IGNORE NULLS) OVER (PARTITION BY fli
 SELECT flight_id, count(b) AS readings, count(*) FILTER (WHERE d > 0) AS rises,
   max(CASE WHEN d > 0 THEN d END) AS max_rise
 FROM r GROUP BY flight_id HAVING count(*) FILTER (WHERE d > 0) > 0"""
+
+
+def landing_stream_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed flight, how long after the landing poll a live detector could report it.
+
+    A detector must have seen the landing poll and every earlier one, so the latest
+    arrival among them is the moment of the report. The figures size the watermark.
+    """
+    upto_landing = trim_after_landing(landing_marks(flight_polls(spark, data_dir))) \
+        .where(F.col("landing_seq").isNotNull())
+    return (upto_landing
+            .groupBy("flight_id")
+            .agg(F.max("landing_seq").alias("landing_seq"),
+                 F.max_by("polled_at", "seq").alias("landed_at"),
+                 F.max("received_at").alias("emitted_at"))
+            .withColumn("latency_s", (F.unix_micros("emitted_at") - F.unix_micros("landed_at")) / F.lit(1e6)))
+
+
+LANDING_STREAM_LATENCY_SQL = f"""WITH {_DEFAULT_LANDINGS}
+SELECT flight_id, landing_seq, arg_max(polled_at, seq) AS landed_at, max(received_at) AS emitted_at,
+  (epoch_us(max(received_at)) - epoch_us(arg_max(polled_at, seq))) / 1e6 AS latency_s
+FROM h JOIN landing USING (flight_id) WHERE seq <= landing_seq GROUP BY flight_id, landing_seq"""

@@ -96,9 +96,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     For multi-pass jobs: every later pass scans the stored table (reading only
     the columns it needs) instead of recomputing the lineage, and a lost
-    executor costs a re-read rather than a recomputation.
+    executor costs a re-read rather than a recomputation. The table is removed
+    when the application ends.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.parquet(path)
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stored.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(stored)
     return spark.read.parquet(path)
