@@ -122,16 +122,16 @@ def flight_ingest_job(spark: SparkSession, data_dir: str, logs_path: str, counts
     the per-flight row counts read them a single time. The counts are written
     to ``counts_path`` and returned from there.
     """
+    runs = load(spark, data_dir, "flight_runs")
     rows = logged_rows(run_polls(spark, data_dir))
     logged = as_log_rows(rows, keep=("upload_prefix",)).persist()
     try:
         write_flight_logs(logged, logs_path)
         if archive_root is not None:
-            archive_flight_logs(logged, archive_root)
-        runs = load(spark, data_dir, "flight_runs").select(
-            "flight_id", flight_log_name("started_at").alias("flight_name"))
+            archive_flight_logs(logged, runs, archive_root)
+        named = runs.select("flight_id", flight_log_name("started_at").alias("flight_name"))
         (logged.groupBy("flight_id").agg(F.count(F.lit(1)).alias("rows_written"))
-         .join(runs, "flight_id", "left")
+         .join(named, "flight_id", "left")
          .select("flight_id", "flight_name", "rows_written")
          .write.mode("overwrite").parquet(counts_path))
     finally:

@@ -84,9 +84,11 @@ SELECT file_name, row_no, "timestamp" FROM p WHERE ts IS NULL"""
 
 
 def replay_backfill_job(rows: DataFrame, sink: Callable[[DataFrame], None]) -> int:
-    """Send every replay row to the topic in order; returns the number sent.
+    """Send every replay row to the topic; returns the number sent.
 
-    Stops before sending anything when there are no rows.
+    Records are keyed by their file and sent by one task in row order, so the
+    topic keeps each file's order. Stops before sending anything when there are
+    no rows.
     """
-    messages = replay_messages(rows)
-    return publish(encode_records(messages), sink)
+    messages = replay_messages(rows).repartition("file_name").sortWithinPartitions("file_name", "row_no")
+    return publish(encode_records(messages, "file_name"), sink)

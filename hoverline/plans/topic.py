@@ -9,7 +9,7 @@ from hoverline.functions import epoch_seconds, mean, sql_mean, utc_date, valid_h
 from hoverline.operators.aggregates import window_averages
 from hoverline.operators.messages import decode_messages, serial_text, undecodable_messages
 from hoverline.operators.sessions import split_sessions
-from hoverline.session import use_utc
+from hoverline.session import materialize, use_utc
 from hoverline.sources.sinks import has_rows, write_single_csv
 from hoverline.sources.tables import load
 
@@ -169,8 +169,9 @@ FROM l GROUP BY serial, day"""
 
 def message_sessions(spark: SparkSession, data_dir: str, gap_s: float = 30.0) -> DataFrame:
     """Flight sessions recovered per drone key by splitting at event-time gaps."""
-    decoded = decode_messages(_topic(spark, data_dir), keep=("key", "value"))
-    return split_sessions(decoded, "serial", "timestamp", gap_s, distinct_by=("key", "value"))
+    digest = F.unhex(F.sha2("value", 256)).alias("_digest")
+    decoded = decode_messages(_topic(spark, data_dir), keep=("key", digest))
+    return split_sessions(decoded, "serial", "timestamp", gap_s, distinct_by=("key", "_digest"))
 
 
 MESSAGE_SESSIONS_SQL = f"""WITH {_DECODED},
@@ -189,13 +190,15 @@ def window_aggregation_job(records: DataFrame, output: str, quarantine: str | No
     """Read the whole topic once and write its window averages as one sorted CSV.
 
     Stops without touching ``output`` when the topic is empty. Records the
-    decoder drops are written to ``quarantine`` beside the results. The first
+    decoder drops are written to ``quarantine`` beside the results; both then come
+    from one stored copy of the topic, whatever arrives meanwhile. The first
     ``preview`` rows are shown from the written output, so the topic is not
     read again. Returns False when there was nothing to do.
     """
     if not has_rows(records):
         return False
     if quarantine is not None:
+        records = materialize(records.select("partition", "offset", "key", "value"), "topic-records")
         undecodable_messages(records).write.mode("overwrite").parquet(quarantine)
     write_single_csv(windowed(decode_messages(records)), output)
     spark = records.sparkSession

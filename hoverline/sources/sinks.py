@@ -42,17 +42,18 @@ def write_flight_logs(readings: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def archive_flight_logs(readings: DataFrame, root: str, prefix_col: str = "upload_prefix") -> None:
+def archive_flight_logs(readings: DataFrame, runs: DataFrame, root: str,
+                        prefix_col: str = "upload_prefix") -> None:
     """Store each flight's log under its run's prefix, one folder per flight.
 
+    The few prefixes in use are read from ``runs``, which has one row per flight.
     Dynamic partition overwrite replaces exactly the flights being written
     and leaves every other archived flight untouched. A failed write raises.
     """
-    archived = readings.where(F.col(prefix_col).isNotNull())
-    prefixes = [r[0] for r in archived.select(prefix_col).distinct().collect()]
-    for prefix in prefixes:
+    prefixes = runs.select(prefix_col).where(F.col(prefix_col).isNotNull()).distinct()
+    for prefix, in prefixes.collect():
         target = f"{root.rstrip('/')}/{prefix.strip('/')}"
-        (archived.where(F.col(prefix_col) == prefix)
+        (readings.where(F.col(prefix_col) == prefix)
          .repartition("flight_id")
          .sortWithinPartitions("flight_id", "seq")
          .select("flight_id", *LOG_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hoverline.plans import ingest, logs, replay, topic
 from hoverline.sources import logs as log_source
-from hoverline.sources.topic import table_sink
+from hoverline.sources.topic import encode_records, table_sink
 
 
 def test_log_conversion_job_reads_only_new_or_changed_files(spark, sf_small, scratch):
@@ -115,6 +115,12 @@ def test_replay_backfill_publishes_every_row_once(spark, sf_small, scratch):
     assert sent == rows.count()
     published = spark.read.parquet(target)
     assert published.count() == sent
+    # Each file's messages stand together in one partition, in the order of its rows.
+    values = [r.value for r in published.where(F.col("key") == F.lit(rows.first().file_name.encode()))
+              .orderBy("partition", "offset").collect()]
+    of_file = replay.replay_messages(rows.where(F.col("file_name") == rows.first().file_name))
+    assert values == [r.value for r in encode_records(of_file.orderBy("row_no")).collect()]
+    assert published.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1").isEmpty()
     assert replay.replay_backfill_job(rows.limit(0), table_sink(f"{scratch}/none", "replay")) == 0
     assert not os.path.exists(f"{scratch}/none")
 
