@@ -28,7 +28,7 @@ from hoverline.session import materialize
 from hoverline.schemas import HEIGHT_ERROR_CODES
 
 # Reported values that carry no state.
-NO_STATE_VALUES = ("0",)
+NO_STATE_VALUES = ("0", "")
 
 # Feature combinations from most to least specific; () is the overall majority.
 BACKOFF_LEVELS: tuple[tuple[str, ...], ...] = (

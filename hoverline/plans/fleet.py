@@ -7,7 +7,7 @@ returns and is used by the tests to check the Spark plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoverline.functions import (
@@ -20,9 +20,9 @@ from hoverline.functions import (
     valid_height,
 )
 from hoverline.operators.aggregates import window_averages
-from hoverline.operators.imputation import impute_states
+from hoverline.operators.imputation import impute_states, reported_state
 from hoverline.operators.landings import detect_landings, landing_marks, trim_after_landing
-from hoverline.operators.ordered import with_neighbour_values
+from hoverline.operators.ordered import in_order, upto, with_neighbour_values
 from hoverline.operators.polls import (
     cap_capture,
     cap_duration,
@@ -563,7 +563,9 @@ def approx_height_quantiles_by_drone(spark: SparkSession, data_dir: str,
 
 def state_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct poll's flight state, filled in where missing or ``0``."""
-    return impute_states(flight_polls(spark, data_dir)).select(
+    polls = flight_polls(spark, data_dir).select(
+        "flight_id", "seq", "mono_s", "state", "height_cm", "speed_cms")
+    return impute_states(polls).select(
         "flight_id", "seq", "mono_s", "state", "imputed_state", "imputed",
         "prev_state", "next_state", "phase", "height_band", "speed_band")
 
@@ -618,3 +620,47 @@ LANDING_STREAM_LATENCY_SQL = f"""WITH {_DEFAULT_LANDINGS}
 SELECT flight_id, landing_seq, arg_max(polled_at, seq) AS landed_at, max(received_at) AS emitted_at,
   (epoch_us(max(received_at)) - epoch_us(arg_max(polled_at, seq))) / 1e6 AS latency_s
 FROM h JOIN landing USING (flight_id) WHERE seq <= landing_seq GROUP BY flight_id, landing_seq"""
+
+
+# States a drone reports between leaving the ground and being back on it.
+AIRBORNE_STATES = ("ModeFlight.TakeOff", "ModeFlight.Flight", "ModeFlight.Landing")
+
+
+def airtime_logbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take-off time and airborne seconds of every flight, with its drone's running total.
+
+    A poll without a state keeps the last one reported in its flight. Time counts as
+    airborne from each airborne poll to the next poll. Maintenance intervals follow
+    the total, which runs over the drone's flights in order of their start.
+    """
+    order = in_order()
+    state = F.last(reported_state(F.col("state")), ignorenulls=True).over(upto(order))
+    polls = distinct_polls_by_flight(
+        _polls(spark, data_dir).select("flight_id", "mono_s", "polled_at", "state"))
+    airborne = F.coalesce(F.col("_state").isin(*AIRBORNE_STATES), F.lit(False))
+    flights = (polls
+               .withColumn("_state", state)
+               .withColumn("_next", F.lead("mono_s").over(order))
+               .groupBy("flight_id")
+               .agg(F.min_by("polled_at", F.when(airborne, F.col("mono_s"))).alias("takeoff_at"),
+                    F.coalesce(F.sum(F.when(airborne, F.col("_next") - F.col("mono_s"))),
+                               F.lit(0.0)).alias("airborne_s")))
+    so_far = upto(Window.partitionBy("drone_id").orderBy("started_at", "flight_id"))
+    return (_runs(spark, data_dir).select("flight_id", "drone_id", "started_at")
+            .join(flights, "flight_id")
+            .withColumn("total_airborne_s", F.sum("airborne_s").over(so_far)))
+
+
+AIRTIME_LOGBOOK_SQL = f"""WITH {_DISTINCT},
+s AS (SELECT flight_id, mono_s, polled_at, lead(mono_s) OVER o AS next_s,
+        last_value(CASE WHEN state NOT IN ('', '0') THEN state END IGNORE NULLS) OVER o AS st
+      FROM p WINDOW o AS (PARTITION BY flight_id ORDER BY mono_s ROWS BETWEEN UNBOUNDED PRECEDING
+        AND CURRENT ROW)),
+a AS (SELECT *, coalesce(st IN ('ModeFlight.TakeOff', 'ModeFlight.Flight', 'ModeFlight.Landing'),
+        false) AS up FROM s),
+f AS (SELECT flight_id, arg_min(polled_at, mono_s) FILTER (WHERE up) AS takeoff_at,
+        coalesce(sum(next_s - mono_s) FILTER (WHERE up), 0) AS airborne_s FROM a GROUP BY flight_id)
+SELECT flight_id, drone_id, started_at, takeoff_at, airborne_s,
+  sum(airborne_s) OVER (PARTITION BY drone_id ORDER BY started_at, flight_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_airborne_s
+FROM flight_runs JOIN f USING (flight_id)"""

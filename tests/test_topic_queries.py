@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from hoverline.plans import topic
+from hoverline.plans import restatement, streams, topic
 from tests.conftest import data_root
 from tests.oracle import assert_matches
 
@@ -19,6 +19,8 @@ CASES = [
     (topic.delivery_lag_by_key, topic.DELIVERY_LAG_BY_KEY_SQL),
     (topic.message_sessions, topic.MESSAGE_SESSIONS_SQL),
     (topic.clean_window_averages, topic.CLEAN_WINDOW_AVERAGES_SQL),
+    (restatement.topic_restatements, restatement.RESTATED_WINDOWS_SQL),
+    (streams.fleet_status, streams.FLEET_STATUS_SQL),
 ]
 
 
