@@ -21,7 +21,13 @@ from hoverline.sources.tables import load
 CONTAINERS = frozenset("article body div main section table tbody td tr".split())
 #: Start a new block of text.
 BLOCKS = CONTAINERS | frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr li ol p pre th ul".split())
+    "aside blockquote caption dd dialog dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li nav ol "
+    "p pre th ul".split())
+#: HTML lets authors leave out some end tags: the open elements that each start tag
+#: ends, within the list or table it stands in. Every block also ends a paragraph.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+        "tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "tbody"}}
+LISTS = frozenset("dl ol table ul".split())
 #: Never part of the text.
 DROPPED = frozenset("aside button dialog footer form head iframe nav noscript object script select "
                     "style svg template textarea title".split())
@@ -54,29 +60,37 @@ class PageBlocks(HTMLParser):
             self.blocks.append((self.stack[-1][1], text, self.linked))
         self.parts, self.linked = [], 0
 
+    def end_implied(self, tag: str) -> None:
+        """Close the open elements whose end tag may be missing before ``tag``."""
+        if self.stack[-1][0] == "head":
+            self.stack.pop()
+        ended, outside = ENDS.get(tag, set()) | {"p"}, LISTS if tag in ENDS else BLOCKS
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i][0] in ended:
+                del self.stack[i:]
+            elif self.stack[i][0] in outside:
+                break
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.parts.append(" ")
         if tag in BLOCKS:
             self.end_block()
-            if self.stack[-1][0] == "p":  # a new block ends an open paragraph
-                self.stack.pop()
+            self.end_implied(tag)
         _, path, dropped = self.stack[-1]
-        if tag in VOID or not (tag in CONTAINERS or tag in DROPPED or tag in ("a", "header") or attrs):
+        if tag in VOID or not (tag in BLOCKS or tag in DROPPED or tag == "a" or attrs):
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         page_header = tag == "header" and not re.search("article|main", path)
         gone = dropped or tag in DROPPED or page_header or (
             tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(named)))
-        if gone and not dropped:
-            self.end_block()
         if tag in CONTAINERS:
             kind = next((v for k, v in attrs if k == "class" and v), "")
             path += "/" + ".".join([tag, *sorted(re.sub(r"\d+", "#", kind).split())])
         self.stack.append((tag, path, gone))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS or tag in DROPPED:
+        if tag in BLOCKS:
             self.end_block()
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i][0] == tag:

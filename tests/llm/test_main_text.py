@@ -49,6 +49,18 @@ def test_odd_pages(spark):
     assert texts_of(spark, []) == {}
 
 
+def test_left_out_end_tags(spark):
+    bodies = [
+        "<head><title>T</title><body><article><p>No head end.</article>",
+        "<article><ul><li class='ad'>Buy<li>One<ul><li class='promo'>Get</ul><li>Two</ul></article>",
+        "<article><table><tr><td class='ad'>Buy<td>Cell<tr><td>Next</table></article>",
+        "<article><p class='ad'>Buy<p>Text</article>",
+        "<article><p>In <script>f('</p>')</script>one <span class='ad'>Buy</span>block.</article>"]
+    rows = [(i, f"http://{i}.example/", body, 0) for i, body in enumerate(bodies)]
+    assert texts_of(spark, rows) == {
+        0: "No head end.", 1: "One\nTwo", 2: "Cell\nNext", 3: "Text", 4: "In one block."}
+
+
 def test_stored_pages(spark, sf_medium):
     html = {r.page_id: r.html for r in spark.read.parquet(f"{sf_medium}/pages.parquet").collect()}
     rows = page_texts(spark, sf_medium).collect()
