@@ -21,24 +21,6 @@ LOG_TEXT_COLUMNS = ("ts_iso", "state", "color_front", "color_back")
 LEGACY_FRONT_RANGE = "front_range"
 LEGACY_COLORS = "colors"
 
-# Header groups of the five logger versions.
-HEAD_GROUP = ("ts_iso", "elapsed_s", "state", "battery_percent", "height_cm")
-MOTION_GROUP = ("flow_vx_cms", "flow_vy_cms", "speed_cms", "angle_roll_deg",
-                "angle_pitch_deg", "angle_yaw_deg")
-REL_GROUP = ("rel_x", "rel_y", "rel_z")
-ACCEL_GROUP = ("accel_x", "accel_y", "accel_z")
-
-# Header layouts written by each logger version, oldest first.
-LOG_LAYOUTS = {
-    "v1": HEAD_GROUP + MOTION_GROUP + ACCEL_GROUP + ("temp_c",),
-    "v2": HEAD_GROUP + MOTION_GROUP + ACCEL_GROUP + ("colors", "temp_c"),
-    "v3": HEAD_GROUP + MOTION_GROUP + ACCEL_GROUP + ("colors", "front_range", "temp_c"),
-    "v4": HEAD_GROUP + MOTION_GROUP + REL_GROUP + ACCEL_GROUP
-          + ("colors", "front_range", "temp_c"),
-    "v5": HEAD_GROUP + ("bottom_range_cm", "front_range_cm") + MOTION_GROUP
-          + REL_GROUP + ACCEL_GROUP + ("color_front", "color_back", "temp_c"),
-}
-
 # The six fields of a telemetry message, in payload order.
 MESSAGE_FIELDS = ("timestamp", "height", "pitch", "roll", "yaw", "battery")
 MESSAGE_SCHEMA = StructType([StructField(name, DoubleType()) for name in MESSAGE_FIELDS])

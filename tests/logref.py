@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
+from datetime import datetime
 
 from hoverline.schemas import LOG_COLUMNS
 
@@ -71,6 +72,36 @@ def scan(files) -> list[tuple]:
     return out
 
 
+def number(cell: str | None) -> float | None:
+    """A cell as a double; null when it is empty or not a decimal number."""
+    try:
+        return float(cell)
+    except (TypeError, ValueError):
+        return None
+
+
+def converted(files) -> list[tuple]:
+    """Rows of (path, flight name, 0-based row, 22 typed cells)."""
+    text = ("ts_iso", "state", "color_front", "color_back")
+    return [(path, path.rsplit("/", 1)[-1].removesuffix(".csv"), no - 1,
+             *[v if c in text else number(v) for c, v in zip(LOG_COLUMNS, cells)])
+            for path, no, *cells in scan(files)]
+
+
+def messages(files) -> list[tuple]:
+    """Rows of (path, line_no, epoch seconds, height, pitch, roll, yaw, battery)."""
+    out = []
+    for path, no, *cells in scan(files):
+        row = dict(zip(LOG_COLUMNS, cells))
+        try:
+            at = datetime.fromisoformat(row["ts_iso"]).timestamp()
+        except (TypeError, ValueError):
+            at = None
+        out.append((path, no, at, *[number(row[c]) for c in (
+            "height_cm", "angle_pitch_deg", "angle_roll_deg", "angle_yaw_deg", "battery_percent")]))
+    return sorted(out, key=lambda row: row[:2])
+
+
 def problems(files) -> list[tuple]:
     out = []
     for path, content in files:
