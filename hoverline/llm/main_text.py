@@ -3,7 +3,8 @@
 A page is read into blocks of text, each with the path of containers around it.
 Every page names the container that holds its prose; a host's pages vote on the
 generalised path (tags and classes without numbers), and the winning path is then
-used on all of them. One odd page so follows its host's layout.
+used on all of them. One odd page so follows its host's layout. From there a page
+is read outwards to the container of its whole article, with title and lead.
 """
 
 from __future__ import annotations
@@ -39,6 +40,10 @@ FURNITURE = re.compile(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: The deepest container with this share of a page's prose is where its text stands.
 HELD = 0.7
+#: The innermost of these elements around the prose is the whole article.
+ARTICLE = re.compile(r".*/(?:article|main)(?![^./])[^/]*")
+#: Words in the class of a container that holds an article and all its parts.
+NAMED_ARTICLE = re.compile(r"/(?!body)[^/]*[._-](?:article|entry|post|story)(?![^._-])[^/]*$", re.I)
 
 
 class PageBlocks(HTMLParser):
@@ -105,7 +110,10 @@ class PageBlocks(HTMLParser):
 
 
 def best_path(blocks: list[tuple[str, str, int]]) -> tuple[str, int]:
-    """The container path that holds a page's prose, and how much it holds."""
+    """The container path that holds a page's prose, and how much it holds.
+
+    Prose inside an article or main element stands for that whole element.
+    """
     held: dict[str, int] = {}
     for path, text, linked in blocks:
         prose = max(0, len(text) - 2 * linked)
@@ -113,11 +121,38 @@ def best_path(blocks: list[tuple[str, str, int]]) -> tuple[str, int]:
             held[path] = held.get(path, 0) + prose
             path = path.rpartition("/")[0]
     enough = HELD * max(held.values(), default=0)
-    return max(((p, n) for p, n in held.items() if n >= enough),
-               key=lambda x: (x[0].count("/"), x[1], x[0]), default=("", 0))
+    deepest = max((p for p, n in held.items() if n >= enough),
+                  key=lambda p: (p.count("/"), held[p], p), default="")
+    article = ARTICLE.match(deepest)
+    path = article[0] if article else deepest
+    return path, held.get(path, 0)
+
+
+def whole_article(blocks: list[tuple[str, str, int]], path: str) -> str:
+    """The container around ``path`` that also holds the article's title, lead and other parts.
+
+    Without an article or main element, a container belongs to the article when text
+    stands in it directly or its class says so. One that only adds other containers
+    is the page around the article.
+    """
+    if ARTICLE.match(path):
+        return path
+    prose = [at for at, text, linked in blocks if len(text) > 2 * linked]
+    whole = path
+    while path and not re.search(r"/body[^/]*$", path):
+        path = path.rpartition("/")[0]
+        if path in prose or NAMED_ARTICLE.search(path):
+            whole = path
+        elif any(f"{at}/".startswith(f"{path}/") and not f"{at}/".startswith(f"{whole}/") for at in prose):
+            break
+    return whole
 
 
 def text_under(blocks: list[tuple[str, str, int]], path: str) -> str:
+    """Text of the article at ``path``, empty when the page has none there."""
+    if not any(f"{at}/".startswith(f"{path}/") for at, _, _ in blocks):
+        return ""
+    path = whole_article(blocks, path)
     return "\n".join(text for at, text, _ in blocks if f"{at}/".startswith(f"{path}/"))
 
 

@@ -40,6 +40,27 @@ def test_host_votes_on_the_path(spark):
     assert texts_of(spark, rows)[9] == "Brief news."
 
 
+def test_parts_beside_the_longest_container(spark):
+    long = prose(3, 200)
+    body, more = f"<div class='body'><p>{long}</p></div>", "<div class='more'><p>Other news.</p></div>"
+    top = "<h1>Title</h1><p>Lead</p>"
+    bodies = [
+        f"<article>{top}{body}</article>{more}", f"<main><section><p>Title</p><p>Lead</p></section>{body}</main>",
+        f"<article><table><tr><td>Title<td>Lead</table>{body}</article>", f"{top}{body}",
+        f"<div class='page'><div class='left'>{top}<div>{body}</div></div>{more}</div>",
+        f"<div class='page'><div class='post-5'><div class='top'>{top}</div>{body}</div>{more}</div>"]
+    rows = [(i, f"http://{i}.example/", page(body), 0) for i, body in enumerate(bodies)]
+    assert texts_of(spark, rows) == dict.fromkeys(range(len(bodies)), f"Title\nLead\n{long}")
+
+
+def test_title_on_few_pages_of_a_host(spark):
+    for around in ("article", "div"):
+        rows = [(i, f"http://h.example/{i}", page(
+            f"<{around}>{'<h1>Title</h1>' * (i == 0)}<div class='body'><p>{prose(i, 90)}</p></div></{around}>"), 0)
+            for i in range(4)]
+        assert texts_of(spark, rows) == {i: "Title\n" * (i == 0) + prose(i, 90) for i in range(4)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, 0), (2, "", "", 0), (None, "no url", "plain text only", 0),
             (4, "http://x.example", page("<nav>Menu</nav>"), 0),
