@@ -160,14 +160,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         mark = now
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``fp`` and ``component_id``, the smallest id in the document's group.
-
-    Null and empty texts have fingerprint zero and are grouped like any other;
-    texts of fewer than three words are one shingle. Rows without an id belong to
-    a group but never name it, unless it has no other rows.
+def group_documents(docs: DataFrame, *also: str) -> DataFrame:
+    """``doc_id``, ``fp``, ``root`` and ``component_id``, the smallest id in the document's group.
+
+    ``root`` is a fingerprint that names the group even where ids are missing or
+    repeated. Columns named in ``also`` are passed on. Null and empty texts have
+    fingerprint zero and are grouped like any other; texts of fewer than three words
+    are one shingle. Rows without an id belong to a group but never name it, unless
+    it has no other rows.
     """
-    prints = materialize(map_texts(docs.select("doc_id", "text"),
+    prints = materialize(map_texts(docs.select("doc_id", "text", *also),
                                    lambda texts: {"fp": [simhash(t) for t in texts]}, "fp bigint"),
                          "fingerprints")
     known = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
@@ -175,18 +177,22 @@ def group_documents(docs: DataFrame) -> DataFrame:
     rooted = known.join(found, known["fp"] == found["node"], "left") \
         .select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    return prints.join(named.select("fp", "component_id"), "fp")
+    return prints.join(named.select("fp", "root", "component_id"), "fp")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """One document of every near-duplicate group, the one with the smallest id.
 
-    Of rows that repeat the chosen id one stays. A group without any id keeps one row.
+    Rows are told apart by id and text, so different texts without an id, or under
+    one id, each count for their own group. Of equal candidates one row stays.
     """
-    chosen = group_documents(docs).select(F.col("component_id").alias("__keep")).distinct()
-    rows = docs.select("doc_id", F.struct("*").alias("__row"))
-    first = Window.partitionBy("__keep").orderBy(F.xxhash64("__row"))
-    return rows.join(chosen, rows["doc_id"].eqNullSafe(chosen["__keep"])) \
+    digest = F.xxhash64("text")
+    grouped = group_documents(docs.select("doc_id", "text", digest.alias("__digest")), "__digest")
+    chosen = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
+        .groupBy("root", F.col("component_id").alias("__keep")).agg(F.min("__digest").alias("__text"))
+    rows = docs.select("doc_id", digest.alias("__digest"), F.struct("*").alias("__row"))
+    first = Window.partitionBy("root").orderBy(F.xxhash64("__row"))
+    return rows.join(chosen, rows["doc_id"].eqNullSafe(chosen["__keep"]) & (rows["__digest"] == chosen["__text"])) \
         .withColumn("__nth", F.row_number().over(first)).where("__nth = 1").select("__row.*")
 
 

@@ -78,3 +78,10 @@ def test_odd_rows_and_keeping_one(spark):
     assert sorted(r.doc_id if r.doc_id is not None else -1 for r in kept.collect()) == \
         sorted({r.component_id if r.component_id is not None else -1 for r in grouped})
     assert group_documents(documents(spark, [])).count() == 0
+
+
+def test_different_texts_without_or_under_one_id(spark):
+    texts = [prose(i, 200) for i in range(20, 28)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:]] + [(None, texts[0]), (7, texts[5]), (8, texts[6])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(r.text for r in keep_one_of_each_group(docs).collect()) == sorted(texts)
