@@ -46,7 +46,7 @@ def line_fails(line: Column) -> Column:
     size = F.size(words(line))
     shouted = F.size(F.split(line, r"!(?=[\x20\x09-\x0D]|$)")) - 1
     menu = (size >= MENU_WORDS) & ~line.rlike(r"[.!?:;,\"')\]]") \
-        & line.rlike(r"^\s*(\p{Lu}\S*\s+)+\p{Lu}\S*\s*$")
+        & ~line.rlike(r"(?:^|\s)[^\s\p{Lu}]")
     return ((_count(line, SYMBOLS) > MAX_SYMBOLS_PER_WORD * size)
             | (shouted > MAX_SHOUTED * size)
             | menu
