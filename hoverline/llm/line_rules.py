@@ -22,6 +22,9 @@ BOILERPLATE = (
     "accept cookies", "all rights reserved", "click here", "cookie policy",
     "enable javascript", "log in to", "privacy policy", "sign up for",
     "subscribe to our", "terms of service", "terms of use")
+#: A line with more than this share of its words in such phrases is site furniture; prose
+#: may mention one.
+MAX_BOILERPLATE = 0.2
 #: A line fails above this share of symbols per word.
 MAX_SYMBOLS_PER_WORD = 0.3
 #: A line of at least this many words with none ending in punctuation, most of them
@@ -47,10 +50,13 @@ def line_fails(line: Column) -> Column:
     shouted = F.size(F.split(line, r"!(?=[\x20\x09-\x0D]|$)")) - 1
     menu = (size >= MENU_WORDS) & ~line.rlike(r"[.!?:;,\"')\]]") \
         & ~line.rlike(r"(?:^|\s)[^\s\p{Lu}]")
+    phrases = "|".join(BOILERPLATE)
+    found = F.regexp_extract_all(F.lower(line), F.lit(phrases), F.lit(0))
     return ((_count(line, SYMBOLS) > MAX_SYMBOLS_PER_WORD * size)
             | (shouted > MAX_SHOUTED * size)
             | menu
-            | F.lower(line).rlike("|".join(BOILERPLATE)))
+            | (F.lower(line).rlike(phrases)
+               & (F.size(words(F.array_join(found, " "))) > MAX_BOILERPLATE * size)))
 
 
 def repeated_words(tokens: Column, windows: Column, placed: Column) -> Column:
