@@ -25,6 +25,11 @@ MAX_RATE = 2.0
 SEEDS = 32
 
 
+def draw_key() -> Column:
+    """What a document's draw depends on: its text too, as ids may be missing or repeated."""
+    return F.xxhash64("doc_id", "text").alias("draw_key")
+
+
 def extra_copy(key: Column, seed: Column, fraction: Column) -> Column:
     """1 with probability ``fraction``, as a fixed function of the document and the seed."""
     draw = F.pmod(F.xxhash64(key, seed), F.lit(1 << 30)) / float(1 << 30)
@@ -62,20 +67,20 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def mixing_rates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sizes per document (``doc_id, source, size``) and a small table of rates per source.
+    """Sizes per document (``doc_id, source, size, draw_key``) and a small table of rates per source.
 
     Both are stored in the shared folder, so every later use reads a few narrow
     columns and Spark knows the rates' true size when it picks a join.
     """
     sizes = materialize(docs.select(
-        "doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size")), "mix-sizes")
+        "doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"), draw_key()), "mix-sizes")
     rates = materialize(source_targets(sizes).withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
         .otherwise(0.0)).withColumn("copies", F.floor("rate").cast("int"))
         .withColumn("fraction", F.col("rate") - F.col("copies")), "mix-rates")
     joined = with_rates(sizes, rates)
     taken = joined.groupBy("source").agg(*[
-        F.sum(F.col("size") * (F.col("copies") + extra_copy(F.col("doc_id"), F.lit(k), F.col("fraction"))))
+        F.sum(F.col("size") * (F.col("copies") + extra_copy(F.col("draw_key"), F.lit(k), F.col("fraction"))))
         .alias(f"taken_{k}") for k in range(SEEDS)])
     best = F.array_min(F.array(*[
         F.struct(F.abs(F.col(f"taken_{k}") - F.col("target")), F.lit(k).alias("seed"))
@@ -92,7 +97,7 @@ def with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def copies_taken() -> Column:
-    return F.col("copies") + extra_copy(F.col("doc_id"), F.col("seed"), F.col("fraction"))
+    return F.col("copies") + extra_copy(F.col("draw_key"), F.col("seed"), F.col("fraction"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     its source's rate; repeated rows are drawn alike.
     """
     _, rates = mixing_rates(docs)
-    packed = docs.select("doc_id", "source", F.struct("*").alias("__row"))
+    packed = docs.select("source", draw_key(), F.struct("*").alias("__row"))
     times = F.array_repeat(F.lit(0), copies_taken())
     return with_rates(packed, rates).select("__row", F.explode(times)).select("__row.*")
 

@@ -53,3 +53,9 @@ def test_copies_keep_columns_and_follow_rates(spark):
     assert mixed.count() == pytest.approx(1.5 * 301, rel=0.1)
     assert mix_documents(documents(spark, [None, "", " "])).columns == docs.columns
     assert mix_documents(documents(spark, [])).count() == 0
+
+
+def test_documents_without_ids_are_drawn_apart(spark):
+    rows = [(None, "a", prose(i, 20)) for i in range(300)]
+    mixed = mix_documents(spark.createDataFrame(rows, "doc_id bigint, source string, text string"))
+    assert mixed.count() == pytest.approx(1.5 * 300, rel=0.05)
