@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +63,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/hoverline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_dir(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared folder that is removed when the application ends."""
+    path = run_dir(spark, name)
+    files, folder = _folder(spark, path)
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -91,17 +101,40 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+#: Folders of the tables that ``materialize`` has stored, by the DataFrame that reads them.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new Parquet table in the shared folder and read it back.
 
     For multi-pass jobs: every later pass scans the stored table (reading only
     the columns it needs) instead of recomputing the lineage, and a lost
     executor costs a re-read rather than a recomputation. The table is removed
-    when the application ends.
+    by :func:`discard`, or when the application ends.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.parquet(path)
-    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
-    stored.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(stored)
-    return spark.read.parquet(path)
+    files, folder = _folder(spark, path)
+    files.deleteOnExit(folder)
+    stored = spark.read.parquet(path)
+    _STORED[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the table behind a result of :func:`materialize` that is needed no more.
+
+    Any other DataFrame is left alone.
+    """
+    path = _STORED.pop(stored, None)
+    if path is not None:
+        files, folder = _folder(stored.sparkSession, path)
+        files.delete(folder, True)
+
+
+def _folder(spark: SparkSession, path: str):
+    """The file system of a folder, and the folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
