@@ -9,15 +9,18 @@ looked up, first by the pattern's opening pair, and confirmed word by word.
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from hoverline.llm.text import keep_texts, map_texts
+from hoverline.session import discard, materialize, ship_package
 from hoverline.sources.tables import load
 
 WINDOW = 13
@@ -79,41 +82,98 @@ def _searches(block: tuple[tuple, ...], window: int) -> list[PatternSearch]:
     return [PatternSearch(size, patterns) for size, patterns in by_length.items()]
 
 
-def item_blocks(benchmark: DataFrame) -> list[Broadcast]:
-    """The benchmark as broadcast blocks of bounded size, read a partition at a time."""
-    context, blocks, block, size = benchmark.sparkSession.sparkContext, [], [], 0
+def item_blocks(benchmark: DataFrame) -> Iterator[tuple[tuple, ...]]:
+    """The benchmark in blocks of bounded size, one at a time."""
+    block, size = [], 0
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text")
     for item, text in items.toLocalIterator():
         if block and size + len(text) > BLOCK_BYTES:
-            blocks.append(context.broadcast(tuple(block)))
+            yield tuple(block)
             block, size = [], 0
         block.append((item, text))
         size += len(text)
-    return [*blocks, context.broadcast(tuple(block))] if block else blocks
+    yield tuple(block)
 
 
-def searcher(benchmark: DataFrame, window: int = WINDOW):
-    """A function from texts to (word count, hit words, items found) of each."""
-    blocks = item_blocks(benchmark)
+def search_text(text: str | None, block: tuple[tuple, ...], window: int) -> tuple[int, list[int], set]:
+    """A text's word count, where stretches of hit words start and end, and the items found."""
+    words, items, edges = benchmark_words(text), set(), []
+    found = sorted((start, start + patterns.length, named)
+                   for patterns in _searches(block, window) for start, named in patterns.find(words))
+    for start, end, named in found:
+        items |= named
+        if edges and start <= edges[-1]:
+            edges[-1] = max(edges[-1], end)
+        else:
+            edges += [start, end]
+    return len(words), edges, items - {None}
 
-    def search(texts: list[str | None]) -> list[tuple[int, int, set]]:
-        documents = [benchmark_words(text) for text in texts]
-        hits: list[set[int]] = [set() for _ in documents]
-        found: list[set] = [set() for _ in documents]
-        for block in blocks:
-            for patterns in _searches(block.value, window):
-                for words, covered, items in zip(documents, hits, found, strict=True):
-                    for start, named in patterns.find(words):
-                        covered.update(range(start, start + patterns.length))
-                        items |= named
-        return [(len(words), len(covered), items - {None})
-                for words, covered, items in zip(documents, hits, found, strict=True)]
 
-    return search
+def merged(edges: list[int], more: list[int]) -> list[int]:
+    """Two lists of stretches as one."""
+    out: list[int] = []
+    for start, end in sorted([*zip(edges[::2], edges[1::2]), *zip(more[::2], more[1::2])]):
+        if out and start <= out[-1]:
+            out[-1] = max(out[-1], end)
+        else:
+            out += [start, end]
+    return out
 
 
-def is_contaminated(n_words: int, n_hit: int) -> bool:
-    return n_hit > 0 and HIT_SHARE * n_hit >= n_words
+FOUND = "n_words bigint, edges array<bigint>, items array<string>"
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Add ``passages``: word count, stretches of hit words and items found in each text.
+
+    The text is the column ``text``, or that field of a column ``row``.
+
+    A worker searches one document at a time and holds one block of the benchmark.
+    Most benchmarks are one block. For each further one the documents are stored with
+    what was found so far and read again, so nothing held or broadcast grows with the
+    benchmark.
+    """
+    ship_package(docs.sparkSession)
+    context, columns = docs.sparkSession.sparkContext, docs.columns
+    kind = to_arrow_type(StructType.fromDDL(FOUND))
+
+    def searching(shared: Broadcast, first: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch.column("text") if "text" in columns else batch.column("row").field("text")
+                rows = []
+                for i in range(len(batch)):
+                    n, edges, items = search_text(texts[i].as_py(), shared.value, window)
+                    if not first:
+                        before = batch.column("passages")[i].as_py()
+                        edges, items = merged(before["edges"], edges), items.union(before["items"])
+                    rows.append({"n_words": n, "edges": edges, "items": sorted(items)})
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in columns), pa.array(rows, kind)], names=[*columns, "passages"])
+        return run
+
+    schema = StructType([*docs.schema.fields, StructField("passages", StructType.fromDDL(FOUND))])
+    found, held, last = docs, docs, None
+    for block in item_blocks(benchmark):
+        if last is not None:
+            found = materialize(found, "passages-found")
+            last.unpersist()
+            discard(held)
+            held = found
+        last = context.broadcast(block)
+        found = found.mapInArrow(searching(last, "passages" not in found.columns), schema)
+    return found
+
+
+def hit_words(passages: Column) -> Column:
+    """Words inside stretches: the ends less the starts."""
+    return F.aggregate(F.transform(passages["edges"], lambda edge, i: F.when(i % 2 == 1, edge).otherwise(-edge)),
+                       F.lit(0).cast("bigint"), lambda total, edge: total + edge)
+
+
+def is_contaminated(passages: Column) -> Column:
+    hit = hit_words(passages)
+    return (hit > 0) & (HIT_SHARE * hit >= passages["n_words"])
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -123,26 +183,21 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     A null text has no words. An item without an id marks words but is not counted;
     items sharing an id count once. Without items nothing is contaminated.
     """
-    search = searcher(benchmark, window)
-
-    def columns(texts: list) -> dict[str, list]:
-        found = search(texts)
-        return {
-            "n_words": [n for n, _, _ in found], "n_hit": [h for _, h, _ in found],
-            "n_items": [len(items) for _, _, items in found],
-            "items_sha256": [hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
-                             for _, _, items in found],
-            "contaminated": [is_contaminated(n, h) for n, h, _ in found]}
-
-    return map_texts(docs.select("doc_id", "text"), columns,
-                     "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, "
-                     "contaminated boolean")
+    passages = F.col("passages")
+    return find_passages(docs.select("doc_id", "text"), benchmark, window).select(
+        "doc_id", passages["n_words"].alias("n_words"), hit_words(passages).alias("n_hit"),
+        F.size(passages["items"]).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(passages["items"], ","), 256).alias("items_sha256"),
+        is_contaminated(passages).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with their columns unchanged."""
-    search = searcher(benchmark)
-    return keep_texts(docs, lambda texts: [not is_contaminated(n, h) for n, h, _ in search(texts)])
+    """The documents that are not contaminated, with their columns unchanged.
+
+    Documents without a text or without words stay.
+    """
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))
+    return find_passages(rows, benchmark).where(~is_contaminated(F.col("passages"))).select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,15 +59,3 @@ def map_texts(df: DataFrame, function: Callable[[list], dict[str, list]],
 
     return df.mapInArrow(run, ", ".join([*fields, schema]))
 
-
-def keep_texts(df: DataFrame, wanted: Callable[[list], list[bool]],
-               text: str = "text") -> DataFrame:
-    """The rows of ``df``, unchanged, whose whole text ``wanted`` accepts."""
-    ship_package(df.sparkSession)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = [keep for texts in some_texts(batch.column(text)) for keep in wanted(texts)]
-            yield batch.filter(pa.array(chosen, pa.bool_()))
-
-    return df.mapInArrow(run, df.schema)

@@ -1,13 +1,15 @@
 """Token files: a corpus as one sequence of token ids in compressed binary files.
 
-A file holds whole documents in id order. Its tokens lie in blocks of 128 coded by
-patched frame of reference: the block's minimum is subtracted, the rest is packed at
+A file holds whole documents in id order, in segments of some million tokens. A
+segment's tokens lie in blocks of 128 coded by patched frame of reference: the block's minimum is subtracted, the rest is packed at
 the width that fits 90 % of the values, and the bits that do not fit are kept in an
 exception list. An index gives the byte where each block starts, so a reader can
 unpack any stretch alone.
 
-Layout of a file: a big-endian header (``HEADER``), the arrays listed in ``ARRAYS`` in
-little-endian order, the packed blocks, and a line feed.
+Layout of a segment: a big-endian header (``HEADER``), the arrays listed in ``arrays``
+in little-endian order and the packed blocks. A file is its segments in turn and a line
+feed. Files lie in folders named for their place in the corpus and their number of
+tokens, so a reader learns where each file starts from the listing alone.
 """
 
 from __future__ import annotations
@@ -25,23 +27,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoverline.llm.token_counts import tokenizer_file
-from hoverline.session import materialize, run_dir, ship_package
+from hoverline.session import materialize, ship_package, temporary_dir
 from hoverline.sources.tables import load
 
 BLOCK = 128
 FITTING = 0.9
 END_ID = 1
-#: A file is closed at the first document end after this many tokens.
-FILE_TOKENS = 4_000_000
+#: A segment, and a file, is closed at the first document end after this many tokens.
+#: A full file has over 100 MB.
+SEGMENT_TOKENS = 4_000_000
+FILE_TOKENS = 64_000_000
+#: Text that makes about one file; a small corpus is spread over the cores instead.
+FILE_TEXT_BYTES = 256 << 20
+TASK_TEXT_BYTES = 8 << 20
 #: A word of letters and digits before the marks that close it. An apostrophe may
 #: start a piece of its own, so it is left to the tokenizer.
 CLOSED_WORD = re.compile(r"([^!-/:-@\[-`{-~]+)([!-&(-/:-@\[-`{-~]+)")
-#: Encoded words kept by a worker; beyond that it starts anew.
-MAX_KEPT = 1_000_000
+#: Encoded words kept by a worker, some 170 bytes each; beyond that it starts anew.
+MAX_KEPT = 200_000
 
-#: Magic, writing partition, file number in it, tokens, documents, exceptions.
-HEADER = struct.Struct(">4sIIQQQ")
-MAGIC = b"PFR1"
+#: Magic, tokens, documents, exceptions.
+HEADER = struct.Struct(">4sQQQ")
+MAGIC = b"PFR2"
 
 
 def arrays(n_docs: int, n_blocks: int, n_exceptions: int) -> list[tuple[str, int]]:
@@ -83,8 +90,8 @@ def _by_width(widths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(width), rows[i:i + 4096]
 
 
-def pack_file(partition: int, number: int, ids: np.ndarray, doc_ids: list, sizes: list) -> bytes:
-    """One token file from the ids of whole documents."""
+def pack_segment(ids: np.ndarray, doc_ids: list, sizes: list) -> bytes:
+    """One segment from the token ids of whole documents."""
     n_blocks = -(-len(ids) // BLOCK)
     values = np.pad(ids.astype("<u4"), (0, n_blocks * BLOCK - len(ids)), mode="edge").reshape(-1, BLOCK)
     low = values.min(axis=1)
@@ -107,22 +114,30 @@ def pack_file(partition: int, number: int, ids: np.ndarray, doc_ids: list, sizes
     parts = ([d or 0 for d in doc_ids], known, sizes, low, widths, starts, places, high[places])
     kinds = arrays(len(doc_ids), n_blocks, len(places))
     return b"".join([
-        HEADER.pack(MAGIC, partition, number, len(ids), len(doc_ids), len(places)),
+        HEADER.pack(MAGIC, len(ids), len(doc_ids), len(places)),
         *[np.asarray(part).astype(kind).tobytes() for part, (kind, _) in zip(parts, kinds, strict=True)],
         packed.tobytes()])
 
 
-def unpack_file(content: bytes) -> tuple[np.ndarray, list, np.ndarray]:
-    """Token ids, document ids and tokens per document of one file."""
-    magic, _, _, n_tokens, n_docs, n_exceptions = HEADER.unpack_from(content)
+def unpack_file(content: bytes) -> Iterator[tuple[np.ndarray, list, np.ndarray]]:
+    """Token ids, document ids and tokens per document of each segment of a file."""
+    at = 0
+    while at < len(content) - 1:
+        *segment, at = unpack_segment(content, at)
+        yield tuple(segment)
+
+
+def unpack_segment(content: bytes, at: int) -> tuple[np.ndarray, list, np.ndarray, int]:
+    """The segment that starts at a byte of the file, and the byte behind it."""
+    magic, n_tokens, n_docs, n_exceptions = HEADER.unpack_from(content, at)
     if magic != MAGIC:
         raise ValueError("not a token file")
-    at, read = HEADER.size, []
+    at, read = at + HEADER.size, []
     for kind, length in arrays(n_docs, -(-n_tokens // BLOCK), n_exceptions):
         read.append(np.frombuffer(content, kind, length, at))
         at += read[-1].nbytes
     doc_ids, known, sizes, low, widths, starts, places, high = read
-    packed = np.frombuffer(content, np.uint8, -1, at)
+    packed = np.frombuffer(content, np.uint8, int(widths.sum(dtype=np.int64)) * BLOCK // 8, at)
     values = np.zeros((len(low), BLOCK), "<u4")
     for width, rows in _by_width(widths):
         if width:
@@ -131,7 +146,7 @@ def unpack_file(content: bytes) -> tuple[np.ndarray, list, np.ndarray]:
     values.ravel()[places] |= (high.astype(np.uint64) << widths[places // BLOCK]).astype(np.uint32)
     values += low[:, None]
     return (values.ravel()[:n_tokens],
-            [int(d) if k else None for d, k in zip(doc_ids, known, strict=True)], sizes)
+            [int(d) if k else None for d, k in zip(doc_ids, known, strict=True)], sizes, at + packed.nbytes)
 
 
 class WordIds(dict):
@@ -192,16 +207,19 @@ def write_token_files(docs: DataFrame, definition: str, folder: str) -> None:
 
     Ids come from the tokenizer whose JSON text is ``definition``; each document ends
     with ``END_ID``. A null text is an empty document, a null id comes first, rows
-    with equal ids stand in the order of their texts. Files are committed by Spark's
-    own writer, so a lost or repeated task leaves no double.
+    with equal ids stand in the order of their texts' hashes, so that no id is too
+    frequent for one task. Files are committed by Spark's own writer, so a lost or
+    repeated task leaves no double.
     """
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    spark = docs.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(definition)
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, partition, number = worker_words(shared.value), TaskContext.get().partitionId(), 0
         held, doc_ids, sizes, total = [], [], [], 0
+        segments, written = [], 0
         for batch in _with_end(batches):
             rows = [] if batch is None else zip(
                 batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
@@ -210,20 +228,35 @@ def write_token_files(docs: DataFrame, definition: str, folder: str) -> None:
                 doc_ids.append(doc_id)
                 sizes.append(len(held[-1]) // 4)
                 total += sizes[-1]
-                if total >= FILE_TOKENS:
-                    yield _file(partition, number, held, doc_ids, sizes)
-                    held, doc_ids, sizes, total, number = [], [], [], 0, number + 1
-            if batch is None and held:
-                yield _file(partition, number, held, doc_ids, sizes)
+                if total >= SEGMENT_TOKENS:
+                    segments.append(_segment(held, doc_ids, sizes))
+                    written += total
+                    held, doc_ids, sizes, total = [], [], [], 0
+                if written >= FILE_TOKENS:
+                    yield _file(partition, number, written, segments)
+                    segments, written, number = [], 0, number + 1
+            if batch is None and (held or segments):
+                segments += [_segment(held, doc_ids, sizes)] if held else []
+                yield _file(partition, number, written + total, segments)
+
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spread = min(4 * spark.sparkContext.defaultParallelism, size // TASK_TEXT_BYTES)
+    order = ["doc_id", F.xxhash64("text"), "text"]
+    ordered = docs.select("doc_id", "text") \
+        .repartitionByRange(max(1, spread, -(-size // FILE_TEXT_BYTES)), *order[:2]).sortWithinPartitions(*order)
+    files = ordered.mapInArrow(run, "part int, number int, tokens bigint, content binary")
+    files.withColumn("content", F.col("content").cast("string")) \
+        .write.partitionBy("part", "number", "tokens").text(folder)
+
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    files = ordered.mapInArrow(run, "content binary")
-    files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)
+def _segment(held: list, doc_ids: list, sizes: list) -> bytes:
+    return pack_segment(np.frombuffer(b"".join(held), "<u4"), doc_ids, sizes)
 
 
-def _file(partition: int, number: int, held: list, doc_ids: list, sizes: list) -> pa.RecordBatch:
-    content = pack_file(partition, number, np.frombuffer(b"".join(held), "<u4"), doc_ids, sizes)
-    return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], names=["content"])
+def _file(part: int, number: int, tokens: int, segments: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([tokens], pa.int64()),
+         pa.array([b"".join(segments)], pa.binary())], names=["part", "number", "tokens", "content"])
 
 
 def _with_end(batches: Iterator) -> Iterator:
@@ -231,42 +264,49 @@ def _with_end(batches: Iterator) -> Iterator:
     yield None
 
 
+READ = "path string, doc_id bigint, start bigint, n_tokens bigint, ids binary"
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of a folder of token files: ``doc_id``, ``start`` (tokens of all
-    documents before it), ``n_tokens`` and the ids as ``ids`` (little-endian 32-bit)."""
+    """Each document of a folder of token files: ``path`` of its file, ``doc_id``, ``start``
+    (tokens of all documents before it), ``n_tokens`` and the ids as ``ids``
+    (little-endian 32-bit)."""
     files = spark.read.format("binaryFile").load(folder).where("length > 0")
-    number = lambda at, size: F.conv(F.hex(F.substring("content", at, size)), 16, 10).cast("bigint")
-    heads = files.select("path", number(5, 4).alias("partition"), number(9, 4).alias("number"),
-                         number(13, 8).alias("tokens"))
-    before = Window.orderBy("partition", "number").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per file, stored so that Spark knows its size and need not shuffle the ids to meet it.
-    firsts = materialize(heads.select(
-        "path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first")), "token-file-starts")
+    if "tokens" not in files.columns:  # nothing was written
+        return spark.createDataFrame([], READ)
+    before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file from the listing alone, stored so that Spark knows its size.
+    firsts = materialize(files.select("part", "number", F.coalesce(
+        F.sum("tokens").over(before), F.lit(0)).cast("bigint").alias("first")), "token-file-starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                ids, doc_ids, sizes = unpack_file(content.as_py())
-                stops = np.cumsum(sizes, dtype=np.int64)
-                for i in range(0, len(doc_ids), 4096):
-                    part = slice(i, i + 4096)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([path.as_py()] * len(doc_ids[part])),
-                        pa.array(doc_ids[part], pa.int64()), pa.array(stops[part] - sizes[part]),
-                        pa.array(sizes[part].astype(np.int64)),
-                        pa.array([ids[b - n:b].tobytes() for b, n in
-                                  zip(stops[part].tolist(), sizes[part].tolist(), strict=True)], pa.binary())],
-                        names=["path", "doc_id", "offset", "n_tokens", "ids"])
-
-    docs = files.select("path", "content").mapInArrow(
-        run, "path string, doc_id bigint, offset bigint, n_tokens bigint, ids binary")
-    return docs.join(firsts, "path").select(
-        "doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids")
-
-
-def tokenize_documents(docs: DataFrame) -> DataFrame:
-    """Write the documents to new token files and return what the files hold."""
-    folder = run_dir(docs.sparkSession, "token-files")
+            for path, first, content in zip(*(batch.column(c) for c in ("path", "first", "content")), strict=True):
+                start = first.as_py()
+                for ids, doc_ids, sizes in unpack_file(content.as_py()):
+                    stops = np.cumsum(sizes, dtype=np.int64)
+                    for i in range(0, len(doc_ids), 4096):
+                        part = slice(i, i + 4096)
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array([path.as_py()] * len(doc_ids[part])),
+                            pa.array(doc_ids[part], pa.int64()), pa.array(start + stops[part] - sizes[part]),
+                            pa.array(sizes[part].astype(np.int64)),
+                            pa.array([ids[b - n:b].tobytes() for b, n in zip(
+                                stops[part].tolist(), sizes[part].tolist(), strict=True)], pa.binary())],
+                            names=["path", "doc_id", "start", "n_tokens", "ids"])
+                    start += len(ids)
+
+    placed = files.join(F.broadcast(firsts), ["part", "number"])  # some 30 bytes a file
+    return placed.select("path", "first", "content").mapInArrow(run, READ)
+
+
+def tokenize_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the documents to new token files and return what the files hold.
+
+    ``folder`` must not exist yet. Without one the files are removed when the
+    application ends. An empty or null text is a document of the end mark alone.
+    """
+    folder = folder or f"{temporary_dir(docs.sparkSession, 'token-files')}/files"
     write_token_files(docs, tokenizer_file("word_bpe_49k.json"), folder)
     return read_token_files(docs.sparkSession, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

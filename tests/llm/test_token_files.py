@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from hoverline.llm import token_files
 from hoverline.llm.token_counts import tokenizer_file
 from hoverline.llm.token_files import (
-    WordIds, document_token_files, pack_file, read_token_files, unpack_file, write_token_files)
+    WordIds, document_token_files, pack_segment, read_token_files, unpack_file, write_token_files)
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 DEFINITION = tokenizer_file("word_bpe_49k.json")
@@ -32,14 +32,19 @@ def test_words_in_turn_equal_whole_encoding(text):
 def test_file_round_trip(values):
     ids = np.array(values, np.uint32)
     sizes = [len(values) // 3, len(values) - len(values) // 3]
-    got, doc_ids, got_sizes = unpack_file(pack_file(2, 5, ids, [None, -7], sizes) + b"\n")
-    assert got.tolist() == values
-    assert (doc_ids, got_sizes.tolist()) == ([None, -7], sizes)
+    segment = pack_segment(ids, [None, -7], sizes)
+    read = list(unpack_file(segment * 3 + b"\n"))
+    assert len(read) == 3
+    for got, doc_ids, got_sizes in read:
+        assert got.tolist() == values
+        assert (doc_ids, got_sizes.tolist()) == ([None, -7], sizes)
 
 
-@pytest.mark.parametrize("file_tokens", [4_000_000, 50])
-def test_files_hold_documents_in_order(spark, scratch, monkeypatch, file_tokens):
-    monkeypatch.setattr(token_files, "FILE_TOKENS", file_tokens)
+@pytest.mark.parametrize("segment_tokens", [4_000_000, 50])
+def test_files_hold_documents_in_order(spark, scratch, monkeypatch, segment_tokens):
+    monkeypatch.setattr(token_files, "SEGMENT_TOKENS", segment_tokens)
+    monkeypatch.setattr(token_files, "FILE_TOKENS", 4 * segment_tokens)
+    monkeypatch.setattr(token_files, "TASK_TEXT_BYTES", 20_000)
     texts = ODD_TEXTS + [prose(i, 30) for i in range(40)] + ["<|ENDOFTEXT|> <|endoftext|>x"]
     write_token_files(documents(spark, texts).repartition(5), DEFINITION, f"{scratch}/files")
     rows = sorted(read_token_files(spark, f"{scratch}/files").collect(), key=lambda r: r.start)
