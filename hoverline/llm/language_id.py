@@ -20,12 +20,16 @@ from hoverline.sources.tables import load
 LENGTHS = (1, 2, 3, 4)
 #: Strings are told apart by a hash of this many values.
 BUCKETS = 1 << 15
-#: About this many training texts per language, of up to ``SAMPLE_CHARS`` characters,
-#: and at most ``MAX_LANGUAGES``, the most frequent ones, bound what the driver holds.
-SAMPLE_ROWS = 400
+#: About this many training texts in all and per language, but at least ``FEWEST`` for
+#: every language, each a stretch of up to ``SAMPLE_CHARS`` characters. This bounds what
+#: the driver holds; a language adds 130 KB to the broadcast matrix.
+SAMPLE_ROWS = 1600
+LANGUAGE_ROWS = 400
+FEWEST = 20
 SAMPLE_CHARS = 20_000
-MAX_LANGUAGES = 256
+#: Landmarks in all, but at least ``LANGUAGE_LANDMARKS`` for every language.
 LANDMARKS = 600
+LANGUAGE_LANDMARKS = 2
 RIDGE = 1e-2
 #: Characters hashed at a time, and texts scored at a time.
 STRETCH = 1 << 20
@@ -60,7 +64,9 @@ def fit_languages(texts: list[str], langs: list[str]) -> tuple[list[str], np.nda
     # A short piece of each text joins it, since short texts must be told apart too.
     texts = [*texts, *(t[len(t) // 3:len(t) // 3 + 60] for t in texts)]
     langs = [*langs, *langs]
-    marks = presence(texts[::max(1, len(texts) // LANDMARKS)][:LANDMARKS])
+    order = sorted(range(len(texts)), key=langs.__getitem__)
+    n_marks = min(len(texts), max(LANDMARKS, LANGUAGE_LANDMARKS * len(names)))
+    marks = presence([texts[order[i * len(texts) // n_marks]] for i in range(n_marks)])
     kernel = np.concatenate([presence(texts[i:i + BATCH]) @ marks.T for i in range(0, len(texts), BATCH)])
     among = marks @ marks.T
     values, vectors = np.linalg.eigh(among.astype(float))
@@ -76,21 +82,28 @@ def fit_languages(texts: list[str], langs: list[str]) -> tuple[list[str], np.nda
 
 
 def training_texts(docs: DataFrame) -> DataFrame:
-    """A sample of labelled texts outside the test fold, chosen by a hash of their ids."""
-    known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull()
-                       & F.length("text").between(1, SAMPLE_CHARS))
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    wanted = F.lit(False)
-    for lang, count in counts:
-        wanted |= (F.col("lang") == lang) & (draw < 1.2 * SAMPLE_ROWS / count)
-    return known.where(wanted).orderBy("doc_id", "text").limit(2 * SAMPLE_ROWS * max(1, len(counts))) \
-        .select("lang", "text")
+    """A sample of every language's labelled texts outside the test fold.
+
+    Rows are drawn by a hash of id and text. Of a long text a stretch is learnt, which
+    starts at a place drawn alike.
+    """
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
+    room = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0))
+    known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & (F.length("text") > 0)) \
+        .select("doc_id", "lang", "text", draw.alias("draw"), F.floor(room * draw).cast("int").alias("from"))
+    counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
+    languages = max(1, counts.count())
+    wanted = max(FEWEST, min(LANGUAGE_ROWS, SAMPLE_ROWS // languages))
+    return known.join(F.broadcast(counts), "lang") \
+        .where(F.col("draw") < 1.2 * wanted / F.col("rows")) \
+        .select("lang", "doc_id", F.substring("text", F.col("from") + 1, F.lit(SAMPLE_CHARS)).alias("text")) \
+        .orderBy("doc_id", "text").limit(2 * wanted * languages).select("lang", "text")
 
 
 def predict_language(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every whole text.
 
+    Every language that labels a text with a letter outside the test fold is learnt.
     A null text, a text without a letter, and every text when no language is known
     is ``und`` with score 0.
     """

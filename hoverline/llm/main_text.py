@@ -30,13 +30,19 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}
         "tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "tbody"}}
 LISTS = frozenset("dl ol table ul".split())
 #: Never part of the text.
-DROPPED = frozenset("aside button dialog footer form head iframe nav noscript object script select "
+DROPPED = frozenset("aside button dialog footer head iframe label legend nav noscript object script select "
                     "style svg template textarea title".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class or id that name furniture, adverts or reader comments.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
     r"modal|nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)"
     r"(?:$|[\s_-])", re.I)
+#: Readers may write more than the article has, so these hold an article only with nearly all of the page.
+COMMENTS = re.compile(r"comment|disqus", re.I)
+NEARLY_ALL = 0.9
+#: An article or main element with less of the page's prose than this is a teaser.
+TEASER = 0.25
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: The deepest container with this share of a page's prose is where its text stands.
 HELD = 0.7
@@ -47,22 +53,48 @@ NAMED_ARTICLE = re.compile(r"/(?!body)[^/]*[._-](?:article|entry|post|story)(?![
 
 
 class PageBlocks(HTMLParser):
-    """``blocks``: (path, text, characters in links) of each block outside furniture."""
+    """``blocks``: (path, text, characters in links) of each block outside furniture.
+
+    Class names such as ``no-sidebar`` also stand on wrappers of the whole page, and a
+    form may enclose it. So an element counts as furniture only once the page is read:
+    when it holds neither the article nor most of the prose.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, int]] = []
-        self.stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, dropped
+        self.read: list[tuple[str, str, int, tuple[int, ...]]] = []  # as in blocks, with the elements around
+        self.around: list[tuple[str, tuple[int, ...]]] = []  # kind and outer elements of suspects and articles
+        self.stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, dropped, around
         self.parts: list[str] = []
         self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
+        kept = self.holding_article()
+        self.blocks = [block[:3] for block in self.read
+                       if all(i in kept or self.around[i][0] in ("article", "main") for i in block[3])]
+
+    def holding_article(self) -> set[int]:
+        """The suspects that hold the article or most of the page's prose."""
+        held, total = [0] * len(self.around), 0
+        for _, text, linked, around in self.read:
+            prose = max(0, len(text) - 2 * linked)
+            for i in around:
+                held[i] += prose
+            total += prose
+        comments = {i for i, (kind, _) in enumerate(self.around) if kind == "comments"}
+        outside = total - sum(held[i] for i in comments if not comments.intersection(self.around[i][1]))
+        kept = {i for i, (kind, _) in enumerate(self.around) if kind == "furniture" and 2 * held[i] > total}
+        for tag in ("article", "main"):
+            best = max((i for i, (kind, _) in enumerate(self.around) if kind == tag), key=held.__getitem__, default=None)
+            if best is not None and held[best] >= TEASER * outside:
+                kept.update(self.around[best][1])
+        return {i for i in kept if i not in comments or held[i] >= NEARLY_ALL * total}
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((self.stack[-1][1], text, self.linked))
+            self.read.append((self.stack[-1][1], text, self.linked, self.stack[-1][3]))
         self.parts, self.linked = [], 0
 
     def end_implied(self, tag: str) -> None:
@@ -82,17 +114,23 @@ class PageBlocks(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
             self.end_implied(tag)
-        _, path, dropped = self.stack[-1]
+        _, path, dropped, around = self.stack[-1]
         if tag in VOID or not (tag in BLOCKS or tag in DROPPED or tag == "a" or attrs):
             return
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        # The id of a heading or of inline text is made from its words.
+        naming = ("class", "id", "role") if tag in BLOCKS and tag not in HEADINGS else ("class", "role")
+        named = " ".join(v for k, v in attrs if k in naming and v)
         page_header = tag == "header" and not re.search("article|main", path)
-        gone = dropped or tag in DROPPED or page_header or (
-            tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(named)))
+        suspect = tag not in ("html", "body", "article", "main") and FURNITURE.search(named)
+        gone = dropped or tag in DROPPED or page_header or bool(suspect and tag not in BLOCKS)
+        kind = "comments" if suspect and COMMENTS.search(suspect[1]) else "furniture" if suspect or tag == "form" else tag
+        if not gone and (kind != tag or tag in ("article", "main") and not FURNITURE.search(named)):
+            self.around.append((kind, around))
+            around += (len(self.around) - 1,)
         if tag in CONTAINERS:
             kind = next((v for k, v in attrs if k == "class" and v), "")
             path += "/" + ".".join([tag, *sorted(re.sub(r"\d+", "#", kind).split())])
-        self.stack.append((tag, path, gone))
+        self.stack.append((tag, path, gone, around))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -105,7 +143,7 @@ class PageBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.stack[-1][2]:
             self.parts.append(data)
-            if any(tag == "a" for tag, _, _ in self.stack[-3:]):
+            if any(tag == "a" for tag, *_ in self.stack[-3:]):
                 self.linked += len(data)
 
 

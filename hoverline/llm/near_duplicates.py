@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoverline.llm.text import map_texts
@@ -191,9 +191,9 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     chosen = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
         .groupBy("root", F.col("component_id").alias("__keep")).agg(F.min("__digest").alias("__text"))
     rows = docs.select("doc_id", digest.alias("__digest"), F.struct("*").alias("__row"))
-    first = Window.partitionBy("root").orderBy(F.xxhash64("__row"))
+    # Copies meet in their own tasks first, so that a text without an id may be as frequent as it likes.
     return rows.join(chosen, rows["doc_id"].eqNullSafe(chosen["__keep"]) & (rows["__digest"] == chosen["__text"])) \
-        .withColumn("__nth", F.row_number().over(first)).where("__nth = 1").select("__row.*")
+        .groupBy("root").agg(F.min_by("__row", F.xxhash64("__row")).alias("__row")).select("__row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

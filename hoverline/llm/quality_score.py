@@ -79,14 +79,14 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[bytes, bytes, np.
 
     Without texts of both kinds the score is the same for every text.
     """
+    texts = docs.where(F.length("text").between(1, SAMPLE_CHARS))
     known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)) \
-        .select("doc_id", "quality")
+        .select("doc_id", "quality").join(texts.select("doc_id"), "doc_id", "left_semi")
     counts = dict(known.groupBy("quality").count().collect())
     chosen = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
               for q in (0, 1)]
     # At most 2 * SAMPLE_ROWS pairs of numbers, so it is safe to broadcast.
-    rows = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id") \
-        .where(F.length("text").between(1, SAMPLE_CHARS)) \
+    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id") \
         .select("doc_id", "quality", "text").orderBy("doc_id", "text").limit(4 * SAMPLE_ROWS).collect()
     texts = {q: [r.text for r in rows if r.quality == q] for q in (0, 1)}
     if min(map(len, texts.values())) < 4:

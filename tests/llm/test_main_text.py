@@ -61,6 +61,29 @@ def test_title_on_few_pages_of_a_host(spark):
         assert texts_of(spark, rows) == {i: "Title\n" * (i == 0) + prose(i, 90) for i in range(4)}
 
 
+def test_furniture_names_around_an_article(spark):
+    thread = "<div class='comments'>" + "".join(
+        f"<article class='{name}'><p>{prose(i, 150)}</p></article>" for i, name in enumerate(["comment", "reply"])) + "</div>"
+    side = "<div class='sidebar'><article><p>Teaser.</p></article></div>"
+    text = f"<h1>Title</h1><p>{prose(9, 60)}</p>"
+    bodies = [
+        f"<div class='page no-sidebar'><article>{text}</article>{side}</div>",
+        f"<div class='content-sidebar-wrap'><main><article>{text}</article></main>{side}</div>",
+        f"<form id='aspnetForm'><label>Find</label><select><option>All</select><div class='text'>{text}</div></form>",
+        f"<div class='has-comments'><article>{text}</article></div>",
+        f"<main><article>{text}</article>{thread}</main>",
+        f"<div class='post'>{text}</div>{side}<form><p>Search</p></form>",
+        f"<div class='share-layout'><div class='text'>{text}</div></div><div class='share'>Send</div>"]
+    rows = [(i, f"http://{i}.example/", page(body), 0) for i, body in enumerate(bodies)]
+    assert texts_of(spark, rows) == dict.fromkeys(range(len(bodies)), f"Title\n{prose(9, 60)}")
+
+
+def test_ids_made_from_headings(spark):
+    body = ("<article><h2 id='related-work'>Related work</h2><p>Some <b id='notice'>notice</b>.</p>"
+            "<div id='related'>More</div></article>")
+    assert texts_of(spark, [(1, "http://a.example", page(body), 0)]) == {1: "Related work\nSome notice."}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, 0), (2, "", "", 0), (None, "no url", "plain text only", 0),
             (4, "http://x.example", page("<nav>Menu</nav>"), 0),
