@@ -35,7 +35,7 @@ FITTING = 0.9
 END_ID = 1
 #: A segment, and a file, is closed at the first document end after this many tokens.
 #: A full file has over 100 MB.
-SEGMENT_TOKENS = 4_000_000
+SEGMENT_TOKENS = 1_000_000
 FILE_TOKENS = 64_000_000
 #: Text that makes about one file; a small corpus is spread over the cores instead.
 FILE_TEXT_BYTES = 256 << 20
@@ -44,7 +44,7 @@ TASK_TEXT_BYTES = 8 << 20
 #: start a piece of its own, so it is left to the tokenizer.
 CLOSED_WORD = re.compile(r"([^!-/:-@\[-`{-~]+)([!-&(-/:-@\[-`{-~]+)")
 #: Encoded words kept by a worker, some 170 bytes each; beyond that it starts anew.
-MAX_KEPT = 200_000
+MAX_KEPT = 400_000
 
 #: Magic, tokens, documents, exceptions.
 HEADER = struct.Struct(">4sQQQ")
