@@ -82,6 +82,20 @@ class TwoTokenizers:
             yield (np.array(self.bytewise.encode_ordinary(f" {text}"), "<u4").tobytes(),
                    np.array(pieces, "<u4").tobytes())
 
+    def _encode_words(self, words: list[str]) -> list[list[bytes]]:
+        """Both tokenizers' ids of each word, read as one text and cut behind each word."""
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        result = []
+        for packed, lengths in zip(next(self._encode([" ".join(words)])), self.lengths, strict=True):
+            token_ends = np.cumsum(lengths[np.frombuffer(packed, "<u4")])
+            cuts = np.searchsorted(token_ends, ends)
+            if len(words) and (cuts[-1] == len(token_ends) or (token_ends[cuts] != ends).any()):
+                # Some pieces stand for other characters than the text has.
+                return [list(side) for side in zip(*self._encode(words), strict=True)]
+            cuts = [0, *(4 * cuts + 4).tolist()]
+            result.append([packed[i:j] for i, j in zip(cuts, cuts[1:], strict=False)])
+        return result
+
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of a space and each text; none where the tokens do not spell the text.
 
@@ -95,10 +109,9 @@ class TwoTokenizers:
         if len(first) > MAX_KEPT:
             first.clear()
             second.clear()
-        words = {word for words, each in zip(split, apart, strict=True) if each for word in words}
-        new = [word for word in words if word not in first]
-        for word, (a, b) in zip(new, self._encode(new), strict=True):
-            first[word], second[word] = a, b
+        new = list({word for words, each in zip(split, apart, strict=True) if each for word in words}.difference(first))
+        for kept, found in zip(self.kept, self._encode_words(new), strict=True):
+            kept.update(zip(new, found, strict=True))
         for text, words, each in zip(texts, split, apart, strict=True):
             if each:
                 found = b"".join([first[w] for w in words]), b"".join([second[w] for w in words])
