@@ -32,9 +32,17 @@ def _as_pair(text: Column, kind: str) -> Column:
 
     The parser stops at the end of a value and ignores what follows. In an array
     anything behind the object is an error or a third element instead, so exactly
-    two elements mean that the text is one complete JSON value.
+    two elements mean that the text is one complete JSON value. Text with single
+    quotes, as a printed dictionary has, or with a bare infinity is not JSON.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{kind}>")
+    strict = F.when(~_bare_infinity(text), F.concat(F.lit("["), text, F.lit(",{}]")))
+    return F.from_json(strict, f"array<{kind}>", {"allowSingleQuotes": "false"})
+
+
+def _bare_infinity(text: Column) -> Column:
+    """True when an infinity stands outside the quoted strings."""
+    outside = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', '""')
+    return (text.contains("INF") | text.contains("Infinity")) & outside.rlike("INF|Infinity")
 
 
 def with_decoded_fields(df: DataFrame, text: str = "_text") -> DataFrame:

@@ -1,4 +1,8 @@
-"""Restating published window averages that late messages have changed."""
+"""Publishing window averages, and restating those that late messages have changed.
+
+A window is published once, some seconds after its end. Messages that arrive later
+change its averages; the restatement mends the stored table afterwards.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +20,33 @@ from hoverline.sources.tables import load
 AVERAGES = [name for name, _, _ in WINDOW_METRICS]
 
 
+def _timed(records: DataFrame, duration: str, grace: str) -> DataFrame:
+    """Messages with their ``window`` and whether they came after its publication (``late``)."""
+    late = F.col("_appended") > F.col("window.end") + F.expr(f"INTERVAL {grace}")
+    return (decode_messages(records, keep=(F.col("timestamp").alias("_appended"),))
+            .where(F.col("event_time").isNotNull())
+            .withColumn("window", F.window("event_time", duration))
+            .withColumn("late", late))
+
+
+def published_windows(records: DataFrame, duration: str = "10 seconds",
+                      grace: str = "30 seconds") -> DataFrame:
+    """Each window's averages as published ``grace`` after its end.
+
+    Only messages appended by then count, resent ones every time. A window whose
+    messages all came later gives no row.
+    """
+    return (_timed(records, duration, grace).where(~F.col("late"))
+            .groupBy("window").agg(*[mean(field).alias(name) for name, field, _ in WINDOW_METRICS])
+            .select(F.col("window.start").alias("start_time"), F.col("window.end").alias("end_time"), *AVERAGES))
+
+
+def topic_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's windows as first published."""
+    use_utc(spark)
+    return published_windows(load(spark, data_dir, "telemetry_messages"))
+
+
 def restated_windows(records: DataFrame, duration: str = "10 seconds",
                      grace: str = "30 seconds") -> DataFrame:
     """Windows that hold late messages, averaged anew over all their messages.
@@ -25,12 +56,9 @@ def restated_windows(records: DataFrame, duration: str = "10 seconds",
     the stored averages. Resent messages count every time. Windows without late
     messages give no row.
     """
-    late = F.col("_appended") > F.col("window.end") + F.expr(f"INTERVAL {grace}")
-    return (decode_messages(records, keep=(F.col("timestamp").alias("_appended"),))
-            .where(F.col("event_time").isNotNull())
-            .withColumn("window", F.window("event_time", duration))
+    return (_timed(records, duration, grace)
             .groupBy("window")
-            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages"),
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if("late").alias("late_messages"),
                  *[mean(field).alias(name) for name, field, _ in WINDOW_METRICS])
             .where("late_messages > 0")
             .select(F.col("window.start").alias("start_time"), F.col("window.end").alias("end_time"),
@@ -44,10 +72,16 @@ def topic_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated_windows(load(spark, data_dir, "telemetry_messages"))
 
 
-RESTATED_WINDOWS_SQL = f"""WITH {_DECODED},
+# Decoded messages with their window's start and whether they missed its publication, in DuckDB.
+_LATE = _DECODED + """,
 w AS (SELECT *, make_timestamp(CAST(floor(epoch_us(event_time) / 10000000) AS BIGINT)
         * 10000000) AS start_time FROM m),
-l AS (SELECT *, epoch_us(appended_at) > epoch_us(start_time) + 40000000 AS late FROM w),
+l AS (SELECT *, epoch_us(appended_at) > epoch_us(start_time) + 40000000 AS late FROM w)"""
+
+PUBLISHED_WINDOWS_SQL = f"""WITH {_LATE}
+SELECT {_AVERAGES} FROM l WHERE NOT late GROUP BY start_time"""
+
+RESTATED_WINDOWS_SQL = f"""WITH {_LATE},
 a AS (SELECT {_AVERAGES}, count(*) AS messages, count(*) FILTER (WHERE late) AS late_messages
       FROM l GROUP BY start_time)
 SELECT start_time, end_time, messages, late_messages, late_messages < messages AS published,
@@ -65,28 +99,55 @@ def store_windows(windows: DataFrame, table: str) -> None:
      .partitionBy("day").parquet(table))
 
 
+def _merge_windows(rows: DataFrame, table: str) -> None:
+    """Put ``rows`` into the stored averages; other stored windows stay as they are."""
+    spark = rows.sparkSession
+    rows = rows.select("start_time", "end_time", *AVERAGES)
+    stored = stored_windows(spark, table)
+    if stored is not None:
+        days = rows.select(utc_date("start_time").alias("day")).distinct()
+        kept = (stored.join(days, "day", "left_semi")
+                .join(rows, "start_time", "left_anti"))
+        # Days are overwritten, so their new content is stored before they are.
+        rows = materialize(rows.unionByName(kept.select(*rows.columns)), "merged-days")
+    store_windows(rows, table)
+
+
+def stored_windows(spark: SparkSession, table: str) -> DataFrame | None:
+    """The stored averages, or nothing when none have been published yet."""
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException:
+        return None
+
+
+def publication_job(records: DataFrame, table: str) -> int:
+    """Add the windows published since the last run to the stored averages.
+
+    Stored windows stay unchanged, restated ones too. A topic without messages leaves
+    the table alone. Returns the number of windows added.
+    """
+    spark = use_utc(records.sparkSession)
+    fresh, stored = published_windows(records), stored_windows(spark, table)
+    if stored is not None:
+        fresh = fresh.join(stored.select("start_time"), "start_time", "left_anti")
+    fresh = materialize(fresh, "published-windows")
+    added = fresh.count()
+    if added:
+        _merge_windows(fresh, table)
+    return added
+
+
 def restatement_job(records: DataFrame, table: str) -> int:
-    """Bring the averages stored by :func:`store_windows` in line with the whole topic.
+    """Bring the averages stored by :func:`publication_job` in line with the whole topic.
 
     Restated windows replace their stored rows and new ones are added; only days
     with such windows are written, their other windows unchanged. A rerun writes the
     same rows again. Returns the number of windows restated or added.
     """
-    spark = use_utc(records.sparkSession)
+    use_utc(records.sparkSession)
     restated = materialize(restated_windows(records), "restated-windows")
     changed = restated.count()
-    if changed == 0:
-        return 0
-    rows = restated.select("start_time", "end_time", *AVERAGES)
-    try:
-        stored = spark.read.parquet(table)
-    except AnalysisException:  # nothing has been published yet
-        stored = None
-    if stored is not None:
-        days = restated.select(utc_date("start_time").alias("day")).distinct()
-        kept = (stored.join(days, "day", "left_semi")
-                .join(restated, "start_time", "left_anti"))
-        # Days are overwritten, so their new content is stored before they are.
-        rows = materialize(rows.unionByName(kept.select(*rows.columns)), "restated-days")
-    store_windows(rows, table)
+    if changed:
+        _merge_windows(restated, table)
     return changed

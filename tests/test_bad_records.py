@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from hoverline.functions import csv_fields, read_number
-from hoverline.operators.messages import decode_records, undecodable_messages
+from hoverline.operators.messages import decode_messages, decode_records, undecodable_messages
 from hoverline.operators.report import window_report
 from hoverline.plans import ingest, logs
 from hoverline.schemas import LOG_COLUMNS
@@ -101,3 +101,25 @@ def test_published_table_decodes_as_it_is(spark, scratch):
     rows = decode_records(spark.read.parquet(f"{scratch}/topic")).collect()
     assert sorted((r.partition, r.offset) for r in rows) == [(p, o) for p in (0, 1) for o in range(5)]
     assert all(r.timestamp == r.offset for r in rows)
+
+
+def test_text_that_is_not_json_goes_to_quarantine(spark):
+    """Made-up payloads: a printed dictionary and infinities look like JSON but are not."""
+    texts = ["{'timestamp': 5}", '{"timestamp": Infinity}', '{"timestamp": 5, "x": -Infinity}', '{"timestamp": 5, "height": +INF}',
+             '{"timestamp": 5, "x": "Infinity \\" INF"}', '{"timestamp": 5, "height": NaN}', '{"timestamp": 5, "x": "it\'s"}']
+    records = spark.createDataFrame([(0, i, None, t.encode()) for i, t in enumerate(texts)],
+                                    "partition int, offset bigint, key binary, value binary")
+    assert sorted(r.offset for r in decode_messages(records).collect()) == [4, 5, 6]
+    assert {r.offset: r.reason for r in undecodable_messages(records).collect()} == dict.fromkeys(range(4), "not_json")
+
+
+def test_rerun_empties_and_replaces_any_file_name(spark, scratch):
+    from datetime import datetime
+
+    head, row = "ts_iso,elapsed_s,state,battery_percent,height_cm", "2026-01-05T10:00:00-05:00,0.5,x,9,1"
+    names = ["f/flight_1[1].csv", "f/flight 2%=x.csv", "f/flight_{3}.csv"]
+    table = f"{scratch}/readings"
+    for day, lines, left in ((5, f"{row}\n", 3), (6, "", 0), (7, f"{row}\n{row}\n", 6)):
+        files = listing(spark, [(n, datetime(2026, 1, day), f"{head}\n{lines}") for n in names])
+        assert logs.log_conversion_job(spark, files, table) == 3
+        assert spark.read.parquet(table).count() == left

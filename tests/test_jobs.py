@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from hoverline.plans import ingest, logs, replay, topic
+from hoverline.sources import csv_sets
 from hoverline.sources import logs as log_source
 from hoverline.sources.topic import encode_records, table_sink
 
@@ -153,14 +154,14 @@ def test_strict_csv_read_fails_on_mixed_headers(spark, scratch):
     for i in range(2):
         with open(f"{same}/flight_{i}.csv", "w") as fh:
             fh.write("ts_iso,elapsed_s,height_cm\n2026-01-01T00:00:00+00:00,0.5,12.5\n")
-    df = log_source.strict_scan_csv(spark, same)
+    df = csv_sets.strict_scan_csv(spark, same)
     assert df.count() == 2 and dict(df.dtypes)["height_cm"] == "double"
     mixed = f"{scratch}/mixed"
     shutil.copytree(same, mixed)
     with open(f"{mixed}/flight_9.csv", "w") as fh:
         fh.write("ts_iso,height_cm,elapsed_s\n2026-01-01T00:00:00+00:00,12.5,0.5\n")
     with pytest.raises(ValueError):
-        log_source.strict_scan_csv(spark, mixed)
+        csv_sets.strict_scan_csv(spark, mixed)
 
 
 def test_replay_files_read_into_replay_rows(spark, scratch):

@@ -55,3 +55,22 @@ def test_windows_and_quarantine_come_from_one_read_of_the_topic(spark, scratch):
     topic.window_aggregation_job(changing, f"{scratch}/windows", f"{scratch}/quarantine")
     windows = spark.read.option("header", True).csv(f"{scratch}/windows").count()
     assert windows + spark.read.parquet(f"{scratch}/quarantine").count() == 200
+
+
+def test_publishing_and_restating_share_one_table(spark, scratch):
+    table, day = f"{scratch}/averages", 86_400
+    early = [(1000, 1001, 1.0), (1010, 1011, 5.0)]
+    later = [(1001, 1041, 3.0), (1020, 1021, 4.0), (2000, 2100, 9.0), (day, day + 1, 7.0)]
+    nothing = _records(spark, early).where("false")
+    assert restatement.publication_job(nothing, table) == 0
+    assert restatement.stored_windows(spark, table) is None
+    assert restatement.publication_job(_records(spark, early), table) == 2
+    everything = _records(spark, early + later)
+    assert restatement.publication_job(everything, table) == 2
+    assert _stored(spark, table) == [(1000, 1.0), (1010, 5.0), (1020, 4.0), (day, 7.0)]
+    restatement.restatement_job(everything, table)
+    whole = topic.windowed(restatement.decode_messages(everything)).select(F.unix_seconds("start_time"), "avg_height")
+    mended = sorted(tuple(r) for r in whole.collect())
+    assert _stored(spark, table) == mended
+    assert restatement.publication_job(everything, table) == 0
+    assert _stored(spark, table) == mended
