@@ -202,6 +202,11 @@ def worker_words(definition: str) -> WordIds:
     return _WORDS[key]
 
 
+def forget_words() -> None:
+    """Free the words of this worker, which writes no more for now."""
+    _WORDS.clear()
+
+
 def write_token_files(docs: DataFrame, definition: str, folder: str) -> None:
     """Write the documents' token ids in ascending ``doc_id`` order to a new folder.
 
@@ -240,7 +245,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str) -> None:
                 yield _file(partition, number, written + total, segments)
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spread = min(4 * spark.sparkContext.defaultParallelism, size // TASK_TEXT_BYTES)
+    spread = min(16 * spark.sparkContext.defaultParallelism, size // TASK_TEXT_BYTES)
     order = ["doc_id", F.xxhash64("text"), "text"]
     ordered = docs.select("doc_id", "text") \
         .repartitionByRange(max(1, spread, -(-size // FILE_TEXT_BYTES)), *order[:2]).sortWithinPartitions(*order)
@@ -280,13 +285,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("tokens").over(before), F.lit(0)).cast("bigint").alias("first")), "token-file-starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             for path, first, content in zip(*(batch.column(c) for c in ("path", "first", "content")), strict=True):
                 start = first.as_py()
                 for ids, doc_ids, sizes in unpack_file(content.as_py()):
                     stops = np.cumsum(sizes, dtype=np.int64)
-                    for i in range(0, len(doc_ids), 4096):
-                        part = slice(i, i + 4096)
+                    for i in range(0, len(doc_ids), 1024):
+                        part = slice(i, i + 1024)
                         yield pa.RecordBatch.from_arrays([
                             pa.array([path.as_py()] * len(doc_ids[part])),
                             pa.array(doc_ids[part], pa.int64()), pa.array(start + stops[part] - sizes[part]),
