@@ -89,3 +89,32 @@ def test_uncovered_polls_are_reported_once_across_a_restart(spark, scratch):
                                       trigger=DRAIN_TRIGGER))
     got = [(r.flight_id, r.mono_s) for r in spark.read.parquet(f"{scratch}/table").collect()]
     assert len(got) == len(set(got)) and set(got) == _uncovered(rows.collect(), sent.collect())
+
+
+def test_a_moment_of_a_drone_is_one_row_of_state(spark, scratch):
+    """Made-up polls 8 times a second, with messages around the ends of the moments kept together."""
+    use_utc(spark)
+    at = lambda micros: F.timestamp_micros(micros.cast("bigint"))
+    polls = spark.range(800).select(
+        F.lit(1).cast("bigint").alias("flight_id"), (F.col("id") / 8).alias("mono_s"), F.lit(7).cast("bigint").alias("drone_id"),
+        at(F.col("id") * 125_000 + 1_000_000_000).alias("polled_at"))
+    sent = spark.createDataFrame([(9.0,), (18.875,), (29.999,), (40.0,), (51.0,), (60.5,), (72.0,)], "s double").select(
+        F.lit(7).cast("bigint").alias("drone_id"), at(F.col("s") * 1_000_000 + 1_000_000_000).alias("sent_at")) \
+        .withColumn("arrived_at", F.col("sent_at"))
+    far = polls.limit(1).withColumns({"mono_s": F.lit(-1.0), "polled_at": at(F.lit(90_000_000_000))})
+    polls.write.parquet(f"{scratch}/polls")
+    sent.write.parquet(f"{scratch}/sent")
+    read = lambda name, like: spark.readStream.schema(like.schema).parquet(f"{scratch}/{name}")
+    query = start_unpublished_polls(read("polls", polls), read("sent", sent), f"{scratch}/table", f"{scratch}/state",
+                                    trigger=DRAIN_TRIGGER)
+    try:
+        query.processAllAvailable()
+        kept = max(sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in query.recentProgress)
+        far.write.mode("append").parquet(f"{scratch}/polls")
+        far.select("drone_id", F.col("polled_at").alias("sent_at"), F.col("polled_at").alias("arrived_at")) \
+            .write.mode("append").parquet(f"{scratch}/sent")
+    finally:
+        drain(query)
+    assert 0 < kept <= 12
+    got = [(r.flight_id, r.mono_s) for r in spark.read.parquet(f"{scratch}/table").collect()]
+    assert len(got) == len(set(got)) and set(got) == _uncovered(polls.collect(), sent.collect())
