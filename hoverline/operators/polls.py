@@ -9,6 +9,8 @@ reuse that partitioning.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from hoverline.functions import is_number, planar_speed, resolved_flow
 from hoverline.operators.ordered import in_order, with_key_extent, with_positions
 
 POLL_KEY = ["flight_id", "mono_s"]
+#: Polls of whole flights that one task orders at a time, about.
+POLLS_PER_TASK = 250_000
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
@@ -24,8 +28,16 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 
 def distinct_polls_by_flight(polls: DataFrame) -> DataFrame:
-    """Distinct polls hash-partitioned by flight for per-flight ordered work."""
-    return distinct_polls(polls.repartition("flight_id"))
+    """Distinct polls hash-partitioned by flight for per-flight ordered work.
+
+    Polls compress to a few bytes, so tasks sized by shuffled bytes would hold millions
+    of them in memory. Larger tables are therefore dealt by their number of polls.
+    """
+    tasks = math.ceil(polls.count() / POLLS_PER_TASK)
+    if tasks <= 1:
+        return distinct_polls(polls.repartition("flight_id"))
+    cores = polls.sparkSession.sparkContext.defaultParallelism
+    return distinct_polls(polls.repartition(max(tasks, cores), "flight_id"))
 
 
 def fill_readings(polls: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
+from hoverline.operators import polls as poll_operators
 from hoverline.plans import battery
 from hoverline.session import use_utc
 
@@ -57,3 +58,14 @@ def test_nothing_to_learn_from(spark, sf_small, scratch):
     rows = battery.battery_forecast_job(polls, runs, f"{scratch}/model", "1990-01-01 00:00:00+00:00").collect()
     assert rows and all(r.forecast == r.battery_percent for r in rows)
     assert battery.battery_forecast_job(polls.where("false"), runs, f"{scratch}/empty").count() == 0
+
+
+def test_tasks_grow_in_number_with_the_polls(spark, monkeypatch):
+    """Made-up flights of 10 polls: no task orders many more polls than it should."""
+    monkeypatch.setattr(poll_operators, "POLLS_PER_TASK", 500)
+    polls = spark.range(20_000).select(
+        F.floor(F.col("id") / 10).alias("flight_id"), (F.col("id") % 10).cast("double").alias("mono_s"),
+        F.lit(50.0).alias("battery_percent"))
+    levels = battery.with_later_level(battery.battery_features(polls), 2.0)
+    tasks = levels.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(t["count"] for t in tasks) == 20_000 and max(t["count"] for t in tasks) < 1_500
