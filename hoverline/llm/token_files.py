@@ -18,14 +18,16 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hoverline.llm.token_alignment import byte_characters
 from hoverline.llm.token_counts import tokenizer_file
 from hoverline.session import materialize, ship_package, temporary_dir
 from hoverline.sources.tables import load
@@ -40,10 +42,14 @@ FILE_TOKENS = 64_000_000
 #: Text that makes about one file; a small corpus is spread over the cores instead.
 FILE_TEXT_BYTES = 256 << 20
 TASK_TEXT_BYTES = 8 << 20
-#: A word of letters and digits before the marks that close it. An apostrophe may
-#: start a piece of its own, so it is left to the tokenizer.
-CLOSED_WORD = re.compile(r"([^!-/:-@\[-`{-~]+)([!-&(-/:-@\[-`{-~]+)")
-#: Encoded words kept by a worker, some 170 bytes each; beyond that it starts anew.
+#: Text whose words are looked up together.
+GROUP_BYTES = 4 << 20
+#: The end of a word and the mark that closes it. The tokenizer always parts them; an
+#: apostrophe may start a piece of its own, so it is left to the tokenizer.
+CLOSED_WORD = r"([a-z0-9ß-öø-ÿ])([!-&(-/:-@\[-`{-~])"
+#: A word that is one pre-token and that lower-casing alone normalizes.
+LETTERS = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
+#: Encoded words kept by a worker, some 170 bytes each; beyond that it forgets the older half.
 MAX_KEPT = 400_000
 
 #: Magic, tokens, documents, exceptions.
@@ -149,46 +155,95 @@ def unpack_segment(content: bytes, at: int) -> tuple[np.ndarray, list, np.ndarra
             [int(d) if k else None for d, k in zip(doc_ids, known, strict=True)], sizes, at + packed.nbytes)
 
 
-class WordIds(dict):
-    """Ids of each white-space-separated word seen so far, as little-endian bytes.
+class WordIds:
+    """Token ids of texts, made from the ids of their words, which are kept.
 
-    Holds for tokenizers that lower-case and drop white space: there a text's ids
-    are those of its words in turn.
+    Holds for tokenizers that lower-case, drop white space and mark the ends of words:
+    there a text's ids are those of its words in turn.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         added = self.tokenizer.get_added_tokens_decoder().values()
-        self.special = [token.content.encode().lower() for token in added]
+        self.special = [token.content.lower() for token in added]
+        #: The same merges for words in byte-level characters, with a space between them.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.characters = {byte: character for character, byte in byte_characters().items()} | {ord(" "): " "}
+        #: Whether a token ends a word.
+        self.last = np.zeros(self.merges.get_vocab_size(), bool)
+        suffix = self.merges.model.end_of_word_suffix
+        self.last[[i for token, i in self.merges.get_vocab().items() if token.endswith(suffix)]] = True
+        self.kept: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        closed = CLOSED_WORD.fullmatch(text)
-        if closed and closed[1].lower()[-1].isalnum():
-            ids = self[closed[1].encode()] + self[closed[2].encode()]
-        elif word.isalpha():  # ASCII letters are one pre-token as they stand
-            ids = np.array([token.id for token in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
-        else:
-            ids = self.encoded(text)
-        if len(self) >= MAX_KEPT:
-            self.clear()
-        self[word] = ids
-        return ids
+    def letters_encoded(self, words: list[bytes]) -> Iterator[bytes]:
+        """Ids of each of some lower-case words of letters, encoded together."""
+        text = b" ".join(words).decode("latin-1").translate(self.characters)
+        ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        stops = 4 * np.flatnonzero(self.last[ids]) + 4
+        joined = ids.tobytes()
+        return (joined[start:stop] for start, stop in pairwise([0, *stops.tolist()]))
+
+    def learn(self, words: list[bytes]) -> None:
+        """Keep the ids of words that are new or were met long ago."""
+        letters, lowered = [], []
+        for word in words:
+            text = word.decode()
+            if word in self.older:
+                self.kept[word] = self.older[word]
+            elif LETTERS.fullmatch(text):
+                letters.append(word)
+                lowered.append(word if word.isascii() else text.lower().encode())
+            else:
+                self.kept[word] = self.encoded(text)
+        if letters:
+            self.kept.update(zip(letters, self.letters_encoded(lowered), strict=True))
+
+    def of_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word. Words not met for long are forgotten."""
+        if len(self.kept) >= MAX_KEPT // 2:
+            self.older, self.kept = self.kept, {}
+        found = list(map(self.kept.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        self.learn([words[i] for i in missing])
+        for i in missing:
+            found[i] = self.kept[words[i]]
+        return found
+
+    def of_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text as little-endian bytes; a null text has none."""
+        texts = texts.fill_null("")
+        group = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // GROUP_BYTES
+        starts = [*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(texts)]
+        for start, stop in pairwise(starts):
+            yield from self._of_group(texts.slice(start, stop - start))
+
+    def _of_group(self, texts: pa.Array) -> Iterator[bytes]:
+        lowered = pc.ascii_lower(texts)
+        special = [pc.match_substring(lowered, string).to_pylist() for string in self.special]
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, CLOSED_WORD, r"\1 \2"))
+        words = split.flatten().dictionary_encode()
+        distinct = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+        # One split is faster than an object made for each word in turn.
+        ids = self.of_words(pc.binary_join(distinct, " ")[0].as_py().encode().split(b" "))
+        ids = pa.array(ids, pa.large_binary()).take(words.indices)
+        ends = np.append(0, np.cumsum(pc.binary_length(ids)))[split.offsets.to_numpy()].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        for text, (start, end), *found in zip(texts, pairwise(ends), *special, strict=True):
+            yield self.encoded(text.as_py()) if any(found) else bytes(joined[start:end])
 
     def ids(self, text: str) -> bytes:
-        lowered = text.encode().lower()
-        if any(special in lowered for special in self.special):
-            return self.encoded(text)
-        words = lowered.split()
-        return b"".join(itemgetter(*words)(self)) if len(words) > 1 else b"".join(self[w] for w in words)
+        """Ids of one text."""
+        return next(self.of_texts(pa.array([text])))
 
 
 _WORDS: dict[int, WordIds] = {}
@@ -227,9 +282,9 @@ def write_token_files(docs: DataFrame, definition: str, folder: str) -> None:
         segments, written = [], 0
         for batch in _with_end(batches):
             rows = [] if batch is None else zip(
-                batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)
-            for doc_id, text in rows:
-                held.append(words.ids(text.as_py() or "") + end)
+                batch.column("doc_id").to_pylist(), words.of_texts(batch.column("text")), strict=True)
+            for doc_id, ids in rows:
+                held.append(ids + end)
                 doc_ids.append(doc_id)
                 sizes.append(len(held[-1]) // 4)
                 total += sizes[-1]

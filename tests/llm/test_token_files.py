@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,6 +28,27 @@ def test_words_in_turn_equal_whole_encoding(text):
     assert np.frombuffer(WORDS.ids(text), "<u4").tolist() == ids_of(text)[:-1]
 
 
+@pytest.mark.parametrize("group_bytes", [1, 300, 1 << 20])
+def test_batches_equal_whole_encoding(monkeypatch, group_bytes):
+    monkeypatch.setattr(token_files, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(token_files, "MAX_KEPT", 40)
+    texts = [*ODD_TEXTS, *[prose(i, 30) for i in range(20)], "ÀÉß, É!! a,b.c 'sa x's; <|endoftext|>", "İ, ≠ a=\u0338b", ""]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in WordIds(DEFINITION).of_texts(pa.array(texts, pa.string()))]
+    assert got == [ids_of(text)[:-1] for text in texts]
+
+
+def test_each_word_is_encoded_once_while_it_recurs(monkeypatch):
+    monkeypatch.setattr(token_files, "GROUP_BYTES", 1)
+    monkeypatch.setattr(token_files, "MAX_KEPT", 40)
+    words, calls = WordIds(DEFINITION), []
+    encode = words.letters_encoded
+    monkeypatch.setattr(words, "letters_encoded", lambda new: calls.append(new) or encode(new))
+    rare = ["".join(chr(97 + int(digit)) for digit in str(i)) for i in range(1000, 1300)]
+    list(words.of_texts(pa.array([f"often, {a} Often {b}" for a, b in zip(rare[::2], rare[1::2], strict=True)])))
+    assert len(calls) == 150
+    assert sum(new.count(b"often") for new in calls) == 1
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 40), st.integers(0, 2**32 - 1)), min_size=1, max_size=700))
 def test_file_round_trip(values):
